@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from edgewise.operators import adjacency as adj
 from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
-from edgewise.session import default_output_base
+from edgewise.operators import pagerank as pr
+from edgewise.operators import summaries as sm
+from edgewise.operators import triangles as tri
+from edgewise.session import default_output_base, new_work_dir
 from edgewise.sources import edge_list as el
 from edgewise.sources import follow_feed as ff
 
@@ -176,3 +179,118 @@ def load_edge_list_strict(spark, data_dir):
 
 def edge_file_report(spark, data_dir):
     return el.edge_file_report(trust_lines(spark, data_dir))
+
+
+# --- triangles -----------------------------------------------------------------
+
+def triangles(spark, data_dir):
+    return tri.triangles(follow_graph(spark, data_dir))
+
+
+def triangle_patterns(spark, data_dir):
+    return tri.triangle_patterns(follow_graph(spark, data_dir))
+
+
+def triangle_count(spark, data_dir):
+    return tri.triangle_count(follow_graph(spark, data_dir))
+
+
+def vertex_triangle_counts(spark, data_dir):
+    return tri.vertex_triangle_counts(follow_graph(spark, data_dir))
+
+
+def directed_cycles(spark, data_dir):
+    return tri.directed_cycles(follow_pairs(spark, data_dir))
+
+
+def neighbor_triangles_in(spark, data_dir):
+    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "in")
+
+
+def neighbor_triangles_out(spark, data_dir):
+    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "out")
+
+
+def neighbor_triangles_both(spark, data_dir):
+    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "both")
+
+
+def two_hop_paths(spark, data_dir):
+    return tri.two_hop_paths(follow_graph(spark, data_dir))
+
+
+def prefix_triangle_count(spark, data_dir):
+    events = ff.clean_follow_events(read_table(spark, data_dir, "follow_events"))
+    return tri.prefix_triangle_count(events.select("event_id", "src", "dst"))
+
+
+# --- PageRank ------------------------------------------------------------------
+
+def rank_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved rank vector ``id, rank`` of an earlier run."""
+    return read_table(spark, data_dir, "rank_seeds").select("id", "rank")
+
+
+def pagerank(spark, data_dir):
+    return pr.pagerank(follow_graph(spark, data_dir), tol_digits=8, max_iter=200)
+
+
+def pagerank_step(spark, data_dir):
+    return pr.pagerank_step(follow_graph(spark, data_dir))
+
+
+def pagerank_step_from_seeds(spark, data_dir):
+    return pr.pagerank_step(follow_graph(spark, data_dir), rank_seeds(spark, data_dir))
+
+
+def pagerank_no_sources(spark, data_dir):
+    return pr.pagerank(follow_graph(spark, data_dir), keep_sources=False)
+
+
+def pagerank_top_k(spark, data_dir):
+    return pr.pagerank_ranking(pr.pagerank(follow_graph(spark, data_dir)), k=100)
+
+
+def pagerank_convergence_trace(spark, data_dir):
+    return pr.pagerank_iterate(follow_graph(spark, data_dir)).trace_frame(spark)
+
+
+def pagerank_resume(spark, data_dir, state_dir=None):
+    """PageRank warm-started from the saved seeds, saving every round.
+
+    Calling it again with the same ``state_dir`` after a stop resumes from
+    the last finished round.
+    """
+    state_dir = state_dir or new_work_dir(spark, "pagerank_state")
+    return pr.pagerank(follow_graph(spark, data_dir), initial=rank_seeds(spark, data_dir),
+                       state_dir=state_dir)
+
+
+# --- summaries -----------------------------------------------------------------
+
+def degree_histogram(spark, data_dir):
+    return sm.degree_histogram(follow_graph(spark, data_dir))
+
+
+def top_followed(spark, data_dir):
+    return sm.top_followed(follow_pairs(spark, data_dir), k=20)
+
+
+def reciprocity_summary(spark, data_dir):
+    return sm.reciprocity_summary(follow_pairs(spark, data_dir))
+
+
+def local_clustering(spark, data_dir):
+    return sm.local_clustering(follow_pairs(spark, data_dir))
+
+
+def graph_transitivity(spark, data_dir):
+    return sm.graph_transitivity(follow_pairs(spark, data_dir))
+
+
+def two_hop_reach(spark, data_dir):
+    return sm.two_hop_reach(follow_pairs(spark, data_dir))
+
+
+def vertex_profile(spark, data_dir):
+    return sm.vertex_profile(follow_graph(spark, data_dir))
