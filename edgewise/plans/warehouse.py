@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.operators import adjacency as adj
+from edgewise.operators import approx as ap
 from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
 from edgewise.operators import pagerank as pr
@@ -22,6 +23,10 @@ from edgewise.operators import triangles as tri
 from edgewise.session import default_output_base, new_work_dir
 from edgewise.sources import edge_list as el
 from edgewise.sources import follow_feed as ff
+from edgewise.streaming import feed as st
+from edgewise.sources.sinks import write_edge_list
+from edgewise.plans import jobs
+from edgewise.plans import requests as rq
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -294,3 +299,135 @@ def two_hop_reach(spark, data_dir):
 
 def vertex_profile(spark, data_dir):
     return sm.vertex_profile(follow_graph(spark, data_dir))
+
+
+# --- whole jobs over edge-list text ------------------------------------------------
+
+def adjacency_in_job(spark, data_dir, output_base=None):
+    return jobs.adjacency_job(trust_graph(spark, data_dir), "in",
+                              _output_dir(spark, output_base, "trasformed_in"))[0]
+
+
+def adjacency_out_job(spark, data_dir, output_base=None):
+    return jobs.adjacency_job(trust_graph(spark, data_dir), "out",
+                              _output_dir(spark, output_base, "trasformed_out"))[0]
+
+
+def adjacency_both_job(spark, data_dir, output_base=None):
+    return jobs.adjacency_job(trust_graph(spark, data_dir), "both",
+                              _output_dir(spark, output_base, "trasformed"))[0]
+
+
+def pagerank_job(spark, data_dir, output_base=None):
+    return jobs.pagerank_job(trust_graph(spark, data_dir), 8,
+                             _output_dir(spark, output_base, "dynamicPageRank"))[0]
+
+
+def pagerank_one_round_job(spark, data_dir, output_base=None):
+    return jobs.pagerank_one_round_job(
+        trust_graph(spark, data_dir), _output_dir(spark, output_base, "dynamicPageRank_one"))[0]
+
+
+def friend_recommendations_job(spark, data_dir, output_base=None):
+    return jobs.recommendations_job(
+        trust_graph(spark, data_dir), 0,
+        output_dir=_output_dir(spark, output_base, "friendsRecommendations"))[0]
+
+
+def triangle_job(spark, data_dir, output_base=None):
+    return jobs.triangle_job(trust_graph(spark, data_dir),
+                             _output_dir(spark, output_base, "triangles"))[0]
+
+
+def all_jobs_run(spark, data_dir, output_base=None):
+    """All four jobs over one loaded edge list; saves only with ``output_base``."""
+    return jobs.run_jobs(trust_graph(spark, data_dir), output_base=output_base)
+
+
+def export_edge_list(spark, data_dir, output_base=None):
+    """Write the follow graph as edge-list text and return the written lines."""
+    path = _output_dir(spark, output_base, "follow_edge_list")
+    write_edge_list(follow_graph(spark, data_dir), path)
+    return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+# --- submitted command lines -------------------------------------------------------
+
+def run_request_validation(spark, data_dir):
+    return rq.validate_requests(read_table(spark, data_dir, "run_requests"))
+
+
+def run_request_plan(spark, data_dir):
+    return rq.plan_requests(read_table(spark, data_dir, "run_requests"))
+
+
+# --- approximate statistics ----------------------------------------------------------
+
+def approx_graph_size(spark, data_dir):
+    return ap.approx_graph_size(follow_graph(spark, data_dir))
+
+
+def approx_degree_quantiles(spark, data_dir):
+    return ap.approx_degree_quantiles(follow_graph(spark, data_dir))
+
+
+def approx_top_followed(spark, data_dir):
+    return ap.heavy_followed(follow_graph(spark, data_dir), fraction=0.01)
+
+
+def approx_triangle_count(spark, data_dir):
+    return ap.approx_triangle_count(follow_graph(spark, data_dir))
+
+
+def approx_prefix_triangle_count(spark, data_dir):
+    events = ff.clean_follow_events(read_table(spark, data_dir, "follow_events"))
+    return ap.approx_prefix_triangle_count(events.select("event_id", "src", "dst"))
+
+
+# --- streaming ---------------------------------------------------------------------
+
+def _feed_files(data_dir: str) -> str:
+    """A glob naming the follow feed's files (a stream source needs a folder
+    or a glob, not one file)."""
+    return f"{data_dir.rstrip('/')}/follow_events*.parquet"
+
+
+def _stream_ingest(spark, data_dir, work):
+    events = st.read_follow_stream(spark, _feed_files(data_dir))
+    st.run_to_end(st.ingest_edges(events, f"{work}/edges", f"{work}/rejects",
+                                  f"{work}/checkpoints/ingest"))
+    return spark.readStream.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
+
+
+def stream_edge_ingest(spark, data_dir, work_dir=None):
+    """Stream the feed into the edge table and return the table's rows."""
+    work = work_dir or new_work_dir(spark, "stream_edge_ingest")
+    _stream_ingest(spark, data_dir, work)
+    return spark.read.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
+
+
+def stream_degree_counts(spark, data_dir, work_dir=None):
+    work = work_dir or new_work_dir(spark, "stream_degree_counts")
+    edge_rows = _stream_ingest(spark, data_dir, work)
+    st.run_to_end([st.degree_counts_stream(edge_rows, f"{work}/degrees",
+                                           f"{work}/checkpoints/degrees")])
+    return st.latest_rows(spark, f"{work}/degrees", ["id"],
+                          "id bigint, in_degree bigint, out_degree bigint, degree bigint")
+
+
+def stream_hourly_follows(spark, data_dir, work_dir=None):
+    work = work_dir or new_work_dir(spark, "stream_hourly_follows")
+    edge_rows = _stream_ingest(spark, data_dir, work)
+    st.run_to_end([st.hourly_follows_stream(edge_rows, f"{work}/hourly",
+                                            f"{work}/checkpoints/hourly")])
+    return st.latest_rows(spark, f"{work}/hourly", ["window_start"],
+                          "window_start timestamp, n_follows bigint")
+
+
+def stream_new_friendships(spark, data_dir, work_dir=None):
+    work = work_dir or new_work_dir(spark, "stream_new_friendships")
+    events = st.read_follow_stream(spark, _feed_files(data_dir))
+    st.run_to_end([st.new_friendships_stream(events, f"{work}/friendships",
+                                             f"{work}/checkpoints/friendships")])
+    return spark.read.schema("a bigint, b bigint, formed_at timestamp").parquet(
+        f"{work}/friendships")
