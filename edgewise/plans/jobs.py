@@ -22,6 +22,7 @@ from edgewise.operators import friends as fr
 from edgewise.operators import pagerank as pr
 from edgewise.operators import triangles as tri
 from edgewise.session import log
+from edgewise.sources.edge_list import with_trust_edges_cte
 from edgewise.sources.sinks import write_result
 
 # Folder names under the output base, as the original job saves them.
@@ -120,3 +121,30 @@ def run_jobs(edges: DataFrame, jobs: list[str] | None = None,
     finally:
         cached.unpersist()
     return spark.createDataFrame(counts, "job string, n_rows bigint")
+
+
+def _trust_sql(body: str) -> str:
+    return with_trust_edges_cte(body)
+
+
+# Reference SQL (DuckDB) of each job's result over the ``trust_lines`` view.
+ADJACENCY_IN_JOB_SQL = _trust_sql(adj.ADJACENCY_IN_BODY)
+ADJACENCY_OUT_JOB_SQL = _trust_sql(adj.ADJACENCY_OUT_BODY)
+ADJACENCY_BOTH_JOB_SQL = _trust_sql(adj.ADJACENCY_BOTH_BODY)
+PAGERANK_ONE_ROUND_JOB_SQL = _trust_sql("""
+, outdeg AS (SELECT src, count(*) AS d FROM edges GROUP BY src)
+SELECT e.dst AS id, 0.15 + 0.85 * sum(1.0 / o.d) AS rank
+FROM edges e JOIN outdeg o ON o.src = e.src GROUP BY e.dst
+""")
+_RECOMMENDATIONS_BODY = (fr.EXACTLY_TWO_FRIENDS_CTE + fr._CANDIDATES_CTE)
+FRIEND_RECOMMENDATIONS_JOB_SQL = _trust_sql(_RECOMMENDATIONS_BODY + fr._NESTED_BODY)
+TRIANGLE_JOB_SQL = _trust_sql(tri.TRIANGLES_BODY)
+ALL_JOBS_RUN_SQL = _trust_sql(
+    _RECOMMENDATIONS_BODY + tri.LINKED_CTE + """
+, ins AS (SELECT DISTINCT dst AS id FROM edges),
+outs AS (SELECT DISTINCT src AS id FROM edges)
+SELECT 'adjacency' AS job, (SELECT count(*) FROM ins JOIN outs USING (id))::BIGINT AS n_rows
+UNION ALL SELECT 'pagerank', (SELECT count(*) FROM (SELECT id FROM ins UNION SELECT id FROM outs))
+UNION ALL SELECT 'recommendations', (SELECT count(DISTINCT id) FROM cands)
+UNION ALL SELECT 'triangles', (SELECT count(*) FROM tri)
+""")

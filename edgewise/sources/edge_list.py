@@ -156,3 +156,52 @@ def read_edge_list(spark: SparkSession, path: str, min_partitions: int = 0,
     if min_partitions:
         edges = edges.repartition(min_partitions)
     return edges
+
+
+# Reference SQL (DuckDB) for the line rules, over a ``trust_lines`` view.
+_WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+
+def _sql_id(field: str) -> str:
+    trimmed = f"trim({field}, {_WS})"
+    return (f"CASE WHEN regexp_full_match({trimmed}, '[+-]?[0-9]+') "
+            f"THEN TRY_CAST({trimmed} AS BIGINT) END")
+
+
+EDGE_LINES_CTE = f"""
+WITH split_lines AS (
+  SELECT file_name, line_no, line, string_split(line, chr(9)) AS f FROM trust_lines),
+typed_lines AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN len(f) >= 2 THEN {_sql_id('f[1]')} END AS src,
+         CASE WHEN len(f) >= 2 THEN {_sql_id('f[2]')} END AS dst,
+         starts_with(line, '#') AS is_comment,
+         trim(line, {_WS}) = '' AS is_blank
+  FROM split_lines),
+classified AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN is_comment THEN 'comment' WHEN is_blank THEN 'blank'
+              WHEN src IS NOT NULL AND dst IS NOT NULL THEN 'edge' ELSE 'bad' END AS kind,
+         src, dst
+  FROM typed_lines),
+edges AS (SELECT src, dst FROM classified WHERE kind = 'edge')
+"""
+
+
+def with_trust_edges_cte(body: str) -> str:
+    """Prefix a query over ``edges(src, dst)`` with the parsed edge-list lines."""
+    return EDGE_LINES_CTE + body
+
+
+LOAD_EDGE_LIST_SQL = with_trust_edges_cte("SELECT src, dst FROM edges")
+QUARANTINE_EDGE_LINES_SQL = with_trust_edges_cte(
+    "SELECT file_name, line_no, line FROM classified WHERE kind = 'bad'")
+EDGE_FILE_REPORT_SQL = with_trust_edges_cte("""
+SELECT file_name, count(*)::BIGINT AS n_lines,
+       count(*) FILTER (WHERE kind = 'comment')::BIGINT AS n_comment,
+       count(*) FILTER (WHERE kind = 'blank')::BIGINT AS n_blank,
+       count(*) FILTER (WHERE kind = 'edge')::BIGINT AS n_edges,
+       count(*) FILTER (WHERE kind = 'bad')::BIGINT AS n_bad,
+       count(*) FILTER (WHERE kind = 'edge' AND src = dst)::BIGINT AS n_self_loops
+FROM classified GROUP BY file_name
+""")
