@@ -38,9 +38,10 @@ def write_result(df: DataFrame, path: str, format: str = "text",
     itself, without a second pass.
     """
     seen = Observation()
-    out = df.observe(seen, F.count(F.lit(1)).alias("n_rows"))
-    if sort_by is not None:
-        out = out.orderBy(*sort_by)
+    out = df.orderBy(*sort_by) if sort_by is not None else df
+    # Observed above the sort: range partitioning samples the sort's input
+    # in a job of its own, which must not count towards the rows written.
+    out = out.observe(seen, F.count(F.lit(1)).alias("n_rows"))
     if format == "text":
         as_text_lines(out).write.mode("overwrite").text(path)
     elif format == "parquet":
