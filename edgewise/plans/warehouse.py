@@ -39,9 +39,14 @@ def follow_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return ff.follow_edges(read_table(spark, data_dir, "follow_events"))
 
 
-def follow_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct directed pairs of the follow feed, for existence-only reports."""
-    return ff.follow_pairs(read_table(spark, data_dir, "follow_events"))
+def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow rows with both ends known, redelivered copies included.
+
+    For reports that depend only on which pairs are linked: a copy cannot
+    change that, so they skip the event-id de-duplication shuffle and let
+    their own pair aggregation absorb the copies.
+    """
+    return ff.known_ends(read_table(spark, data_dir, "follow_events")).select("src", "dst")
 
 
 def _output_dir(spark: SparkSession, output_base: str | None, name: str) -> str:
@@ -78,15 +83,15 @@ def self_loop_guard(spark, data_dir):
 
 
 def neighbors_in(spark, data_dir):
-    return g.neighbors(follow_pairs(spark, data_dir), "in")
+    return g.neighbors(follow_links(spark, data_dir), "in")
 
 
 def neighbors_out(spark, data_dir):
-    return g.neighbors(follow_pairs(spark, data_dir), "out")
+    return g.neighbors(follow_links(spark, data_dir), "out")
 
 
 def neighbors_both(spark, data_dir):
-    return g.neighbors(follow_pairs(spark, data_dir), "both")
+    return g.neighbors(follow_links(spark, data_dir), "both")
 
 
 def degrees(spark, data_dir):
@@ -102,7 +107,7 @@ def lower_degree_pairs(spark, data_dir):
 
 
 def probe_connections(spark, data_dir):
-    return g.probe_connections(follow_pairs(spark, data_dir),
+    return g.probe_connections(follow_links(spark, data_dir),
                                read_table(spark, data_dir, "pair_probes"))
 
 
@@ -127,7 +132,7 @@ def adjacency_full(spark, data_dir):
 # --- friends -----------------------------------------------------------------
 
 def friend_pairs(spark, data_dir):
-    return fr.friend_pairs(follow_pairs(spark, data_dir))
+    return fr.friend_pairs(follow_links(spark, data_dir))
 
 
 def friend_pairs_exactly_two(spark, data_dir):
@@ -135,23 +140,23 @@ def friend_pairs_exactly_two(spark, data_dir):
 
 
 def friend_lists(spark, data_dir):
-    return fr.friend_lists(follow_pairs(spark, data_dir))
+    return fr.friend_lists(follow_links(spark, data_dir))
 
 
 def friend_candidates(spark, data_dir):
-    return fr.friend_candidates(follow_pairs(spark, data_dir))
+    return fr.friend_candidates(follow_links(spark, data_dir))
 
 
 def recommend_friends(spark, data_dir):
-    return fr.recommend_friends(follow_pairs(spark, data_dir), n=5)
+    return fr.recommend_friends(follow_links(spark, data_dir), n=5)
 
 
 def recommend_friends_nested(spark, data_dir):
-    return fr.recommend_friends(follow_pairs(spark, data_dir), n=0, nested=True)
+    return fr.recommend_friends(follow_links(spark, data_dir), n=0, nested=True)
 
 
 def probe_mutual_friends(spark, data_dir):
-    return fr.probe_mutual_friends(follow_pairs(spark, data_dir),
+    return fr.probe_mutual_friends(follow_links(spark, data_dir),
                                    read_table(spark, data_dir, "pair_probes"))
 
 
@@ -205,19 +210,19 @@ def vertex_triangle_counts(spark, data_dir):
 
 
 def directed_cycles(spark, data_dir):
-    return tri.directed_cycles(follow_pairs(spark, data_dir))
+    return tri.directed_cycles(follow_links(spark, data_dir))
 
 
 def neighbor_triangles_in(spark, data_dir):
-    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "in")
+    return tri.neighbor_triangles(follow_links(spark, data_dir), "in")
 
 
 def neighbor_triangles_out(spark, data_dir):
-    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "out")
+    return tri.neighbor_triangles(follow_links(spark, data_dir), "out")
 
 
 def neighbor_triangles_both(spark, data_dir):
-    return tri.neighbor_triangles(follow_pairs(spark, data_dir), "both")
+    return tri.neighbor_triangles(follow_links(spark, data_dir), "both")
 
 
 def two_hop_paths(spark, data_dir):
@@ -278,23 +283,23 @@ def degree_histogram(spark, data_dir):
 
 
 def top_followed(spark, data_dir):
-    return sm.top_followed(follow_pairs(spark, data_dir), k=20)
+    return sm.top_followed(follow_links(spark, data_dir), k=20)
 
 
 def reciprocity_summary(spark, data_dir):
-    return sm.reciprocity_summary(follow_pairs(spark, data_dir))
+    return sm.reciprocity_summary(follow_links(spark, data_dir))
 
 
 def local_clustering(spark, data_dir):
-    return sm.local_clustering(follow_pairs(spark, data_dir))
+    return sm.local_clustering(follow_links(spark, data_dir))
 
 
 def graph_transitivity(spark, data_dir):
-    return sm.graph_transitivity(follow_pairs(spark, data_dir))
+    return sm.graph_transitivity(follow_links(spark, data_dir))
 
 
 def two_hop_reach(spark, data_dir):
-    return sm.two_hop_reach(follow_pairs(spark, data_dir))
+    return sm.two_hop_reach(follow_links(spark, data_dir))
 
 
 def vertex_profile(spark, data_dir):
