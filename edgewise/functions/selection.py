@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +18,17 @@ ACCURACY = 10_000
 
 
 def kth_smallest(df: DataFrame, column: str, k: int,
-                 max_final: int = 200_000) -> object:
+                 max_final: int = 200_000, n: int | None = None) -> object:
     """The ``k``-th smallest (1-based) non-null value of ``column``.
 
-    Duplicates count separately, as in SQL's ``percentile_disc``.
+    Duplicates count separately, as in SQL's ``percentile_disc``.  ``n``, if
+    known, is the number of non-null values.
     """
     x = F.col(column)
     values = df.select(x).where(x.isNotNull())
     lo = hi = None
-    n = values.count()
+    if n is None:
+        n = values.count()
     if not 1 <= k <= n:
         raise ValueError(f"k={k} is outside 1..{n}")
     while True:
@@ -56,10 +59,16 @@ def kth_smallest(df: DataFrame, column: str, k: int,
 def discrete_quantile(df: DataFrame, column: str, fraction: float) -> object:
     """The smallest value ``c`` with at least ``fraction`` of rows ``<= c``.
 
-    Returns None on an empty column.
+    Returns None on an empty column.  Only the one column is kept (persisted)
+    while the passes run, and it is released before returning.
     """
-    n = df.where(F.col(column).isNotNull()).count()
-    if n == 0:
-        return None
-    k = max(1, math.ceil(fraction * n - 1e-9))
-    return kth_smallest(df, column, k)
+    values = (df.select(column).where(F.col(column).isNotNull())
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n = values.count()
+        if n == 0:
+            return None
+        k = max(1, math.ceil(fraction * n - 1e-9))
+        return kth_smallest(values, column, k, n=n)
+    finally:
+        values.unpersist()

@@ -148,3 +148,8 @@ UNION ALL SELECT 'pagerank', (SELECT count(*) FROM (SELECT id FROM ins UNION SEL
 UNION ALL SELECT 'recommendations', (SELECT count(DISTINCT id) FROM cands)
 UNION ALL SELECT 'triangles', (SELECT count(*) FROM tri)
 """)
+RECOMMENDATIONS_JOB_TOP5_SQL = _trust_sql(_RECOMMENDATIONS_BODY + """
+SELECT id, list(struct_pack(candidate := candidate, n_mutual := n_mutual, mutual := mutual)
+                ORDER BY n_mutual DESC, candidate)[1:5] AS recommendations
+FROM cands GROUP BY id
+""")

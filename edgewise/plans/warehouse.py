@@ -339,6 +339,19 @@ def friend_recommendations_job(spark, data_dir, output_base=None):
         output_dir=_output_dir(spark, output_base, "friendsRecommendations"))[0]
 
 
+def recommendations_job_top5(spark, data_dir, output_base=None):
+    """The recommendations job with at most five suggestions per user."""
+    return jobs.recommendations_job(
+        trust_graph(spark, data_dir), 5,
+        output_dir=_output_dir(spark, output_base, "friendsRecommendations_top5"))[0]
+
+
+def pagerank_job_4_digits(spark, data_dir, output_base=None):
+    """The PageRank job at a 4-digit tolerance."""
+    return jobs.pagerank_job(trust_graph(spark, data_dir), 4,
+                             _output_dir(spark, output_base, "dynamicPageRank_4"))[0]
+
+
 def triangle_job(spark, data_dir, output_base=None):
     return jobs.triangle_job(trust_graph(spark, data_dir),
                              _output_dir(spark, output_base, "triangles"))[0]
