@@ -176,7 +176,7 @@ def probe_connections(edges: DataFrame, probes: DataFrame) -> DataFrame:
         F.when(known, F.coalesce(backward, F.lit(0)) > 0).alias("followed_by"))
 
 
-# Reference SQL over the follow feed, written from the definitions.
+# Definitional SQL (DuckDB) over the follow feed, written from the definitions.
 VERTICES_SQL = with_edges_cte("""
 SELECT src AS id FROM edges UNION SELECT dst AS id FROM edges
 """)

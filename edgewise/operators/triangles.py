@@ -205,7 +205,7 @@ def prefix_triangle_count(edges: DataFrame, order_col: str = "event_id",
     return size.crossJoin(triangle_count(prefix))
 
 
-# Reference SQL (DuckDB) from the path-and-close definition, independent of
+# Definitional SQL (DuckDB) from the path-and-close definition, independent of
 # the oriented listing plan.
 LINKED_CTE = """
 , pair_rows AS (

@@ -8,7 +8,7 @@ result is also written as Parquet next to the text and returned from there,
 so callers get the typed rows without recomputing the job.
 
 :func:`run_jobs` runs several jobs over one loaded edge list, persisting the
-edges once, as the original command line does with no job chosen.
+edges once, as a run with no job chosen does.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from edgewise.session import log
 from edgewise.sources.edge_list import with_trust_edges_cte
 from edgewise.sources.sinks import write_result
 
-# Folder names under the output base, as the original job saves them.
+# Folder names under the output base, one per job.
 OUTPUT_FOLDERS = {
     "adjacency": "trasformed",
     "pagerank": "dynamicPageRank",
@@ -65,8 +65,7 @@ def pagerank_job(edges: DataFrame, tol_digits: int = 8, output_dir: str | None =
 
 def pagerank_one_round_job(edges: DataFrame,
                            output_dir: str | None = None) -> tuple[DataFrame, int]:
-    """One round from all-ones ranks, saved sorted by rank descending: what
-    the original loop returns on ordinary graphs."""
+    """One round from all-ones ranks, saved sorted by rank descending."""
     return _save(pr.pagerank_step(edges), output_dir, "pagerank (one round)",
                  sort_by=[F.desc("rank"), F.asc("id")])
 
@@ -75,7 +74,7 @@ def recommendations_job(edges: DataFrame, n: int = 0, rule: str = "exactly_two",
                         output_dir: str | None = None) -> tuple[DataFrame, int]:
     """Per user, friend suggestions ranked by mutual friends (all if ``n == 0``).
 
-    Uses the original friendship rule by default; the count is of users.
+    Uses the exactly-two-rows friendship rule by default; the count is of users.
     """
     if not 0 <= n <= 50:
         raise ValueError("n must be in 0..50")
@@ -127,7 +126,7 @@ def _trust_sql(body: str) -> str:
     return with_trust_edges_cte(body)
 
 
-# Reference SQL (DuckDB) of each job's result over the ``trust_lines`` view.
+# Definitional SQL (DuckDB) of each job's result over the ``trust_lines`` view.
 ADJACENCY_IN_JOB_SQL = _trust_sql(adj.ADJACENCY_IN_BODY)
 ADJACENCY_OUT_JOB_SQL = _trust_sql(adj.ADJACENCY_OUT_BODY)
 ADJACENCY_BOTH_JOB_SQL = _trust_sql(adj.ADJACENCY_BOTH_BODY)

@@ -438,8 +438,7 @@ def stream_hourly_follows(spark, data_dir, work_dir=None):
     edge_rows = _stream_ingest(spark, data_dir, work)
     st.run_to_end([st.hourly_follows_stream(edge_rows, f"{work}/hourly",
                                             f"{work}/checkpoints/hourly")])
-    return st.latest_rows(spark, f"{work}/hourly", ["window_start"],
-                          "window_start timestamp, n_follows bigint")
+    return st.hourly_follows_table(spark, f"{work}/hourly", f"{work}/checkpoints/hourly")
 
 
 def stream_new_friendships(spark, data_dir, work_dir=None):

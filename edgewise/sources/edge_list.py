@@ -158,7 +158,7 @@ def read_edge_list(spark: SparkSession, path: str, min_partitions: int = 0,
     return edges
 
 
-# Reference SQL (DuckDB) for the line rules, over a ``trust_lines`` view.
+# Definitional SQL (DuckDB) for the line rules, over a ``trust_lines`` view.
 _WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from edgewise.session import log
 
 # DuckDB/ANSI SQL for the cleaned edge table, used as the first CTE of the
-# reference SQL of every follow-graph query.
+# definitional SQL of every follow-graph query.
 FOLLOW_EDGES_SQL = """
 SELECT DISTINCT event_id, src, dst, followed_at
 FROM follow_events

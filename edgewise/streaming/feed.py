@@ -5,14 +5,14 @@ Pipeline::
     follow feed --(ingest: drop unknown ends, de-duplicate)--> edge table
                  \\--> rejects table
     edge table --(degree counts)--> degree table
-    edge table --(hourly counts, 4-day watermark)--> hourly table
+    edge table --(hourly counts, 4-day watermark)--> finalised hours
     follow feed --(pair state)--> new friendships
 
 Every query keeps its progress and state in a checkpoint folder, so a
-restart neither loses nor repeats rows.  The ingest and friendship queries
+restart neither loses nor repeats rows.  The ingest, hourly and friendship queries
 write through Spark's file sink, which commits each micro-batch exactly once.
-The aggregating queries emit the rows each batch changed (update mode) into
-one folder per batch id, overwriting that folder if a batch is replayed; the
+The degree query emits the rows each batch changed (update mode) into one
+folder per batch id, overwriting that folder if a batch is replayed; the
 current table is the latest row per key (:func:`latest_rows`).
 
 De-duplication keeps only a bounded window of event ids: a redelivered copy
@@ -112,20 +112,49 @@ def degree_counts_stream(edge_rows: DataFrame, table_path: str, checkpoint_dir:
                   .option("checkpointLocation", checkpoint_dir), once)
 
 
-def hourly_follows_stream(edge_rows: DataFrame, table_path: str, checkpoint_dir: str,
+HOURLY_SCHEMA = "window_start timestamp, n_follows bigint"
+
+
+def hourly_follows_stream(edge_rows: DataFrame, path: str, checkpoint_dir: str,
                           lateness: str = "4 days", once: bool = True) -> StreamingQuery:
     """Count follows per UTC hour of ``followed_at``, waiting ``lateness``
-    for late events; a window's state is dropped once the watermark passes
-    it, so state stays bounded."""
+    for late events.
+
+    Append mode: a window is written to ``path`` (exactly once, by the file
+    sink) as soon as the watermark passes its end, i.e. once it can no
+    longer change, and its state is then dropped, so state stays bounded.
+    """
     counts = (edge_rows.withWatermark("followed_at", lateness)
               .groupBy(F.window("followed_at", "1 hour"))
               .agg(F.count(F.lit(1)).alias("n_follows"))
               .select(F.col("window.start").alias("window_start"), "n_follows"))
-    return _start(counts.writeStream.outputMode("update")
-                  .foreachBatch(_batch_folders(table_path))
+    return _start(counts.writeStream.format("parquet").outputMode("append")
+                  .option("path", path)
                   .option("checkpointLocation", checkpoint_dir), once)
 
 
+def _has_state(spark: SparkSession, checkpoint_dir: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    state = jvm.org.apache.hadoop.fs.Path(f"{checkpoint_dir}/state")
+    fs = state.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(state)
+
+
+def hourly_follows_table(spark: SparkSession, path: str, checkpoint_dir: str) -> DataFrame:
+    """All hourly counts so far: the finalised windows written by
+    :func:`hourly_follows_stream` plus the windows still open in its state,
+    read with Spark's state data source."""
+    done = spark.read.schema(HOURLY_SCHEMA).parquet(path)
+    if not _has_state(spark, checkpoint_dir):
+        return done
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    count_field = state.schema["value"].dataType.fieldNames()[0]
+    still_open = state.select(F.col("key.window.start").alias("window_start"),
+                              F.col("value").getField(count_field).cast("long")
+                              .alias("n_follows"))
+    return done.unionByName(still_open)
+
+
 _PAIR_STATE = "first_fwd timestamp, first_bwd timestamp, emitted boolean"
 _FRIENDSHIP = "a bigint, b bigint, formed_at timestamp"
 

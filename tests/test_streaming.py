@@ -17,7 +17,7 @@ BATCHES = [  # invented feed rows; row 2 is redelivered in the second file
     [event(1, 1, 2, 0, 1), event(2, 2, 1, 5, 6), event(3, None, 2, 6, 7)],
     [event(2, 2, 1, 5, 6), event(4, 1, 2, 8, 9), event(5, 3, 3, 60 * 30, 60 * 30 + 1)],
     [event(6, 1, 3, 10, 60 * 24 * 2), event(7, 3, 1, 11, 60 * 24 * 2 + 1),
-     event(7, 3, 1, 11, 60 * 24 * 2 + 1)],
+     event(7, 3, 1, 11, 60 * 24 * 2 + 1), event(8, 4, 5, 60 * 24 * 6, 60 * 24 * 6 + 1)],
 ]
 
 
@@ -36,7 +36,7 @@ def test_ingest_is_exactly_once_across_restarts(spark, scratch):
     source = st.read_follow_stream(spark, f"{feed}/part*", files_per_batch=1)
     st.run_to_end(st.ingest_edges(source, f"{work}/edges", f"{work}/rejects", f"{work}/ckpt"))
     edges = spark.read.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
-    assert sorted(r.event_id for r in edges.collect()) == [1, 2, 4, 5, 6, 7]
+    assert sorted(r.event_id for r in edges.collect()) == [1, 2, 4, 5, 6, 7, 8]
     assert spark.read.parquet(f"{work}/rejects").count() == 1
 
     stream = spark.readStream.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
@@ -55,10 +55,11 @@ def test_hourly_counts_and_friendships(spark, scratch):
     st.run_to_end(st.ingest_edges(source, f"{work}/edges", f"{work}/rejects", f"{work}/ckpt"))
     stream = spark.readStream.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
     st.run_to_end([st.hourly_follows_stream(stream, f"{work}/hourly", f"{work}/ckpt/h")])
-    hourly = {r.window_start: r.n_follows for r in st.latest_rows(
-        spark, f"{work}/hourly", ["window_start"],
-        "window_start timestamp, n_follows bigint").collect()}
-    assert hourly == {T0: 5, T0 + dt.timedelta(hours=30): 1}
+    hourly = {r.window_start: r.n_follows for r in st.hourly_follows_table(
+        spark, f"{work}/hourly", f"{work}/ckpt/h").collect()}
+    assert hourly == {T0: 5, T0 + dt.timedelta(hours=30): 1, T0 + dt.timedelta(days=6): 1}
+    finalised = spark.read.schema(st.HOURLY_SCHEMA).parquet(f"{work}/hourly").collect()
+    assert {r.window_start for r in finalised} == {T0, T0 + dt.timedelta(hours=30)}
 
     source = st.read_follow_stream(spark, f"{feed}/part*", files_per_batch=1)
     st.run_to_end([st.new_friendships_stream(source, f"{work}/friends", f"{work}/ckpt/f")])
