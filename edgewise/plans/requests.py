@@ -133,3 +133,91 @@ def plan_requests(requests: DataFrame) -> DataFrame:
                           opts["input"].alias("input_path"),
                           opts["outputs"].alias("save_outputs"))
             .select("request_id", "j.job", "j.param", "input_path", "save_outputs"))
+
+
+# Definitional SQL (DuckDB): the same token walk as a recursive query.
+_OPTS = ("'--debug', '--outputs', '--triangles', '--local', '--partitions', '--trasform', "
+         "'--dpr', '--friends-rec', '--input'")
+_VALUE_OPTS = "'--local', '--partitions', '--trasform', '--dpr', '--friends-rec', '--input'"
+
+
+def _sql_int_ok(col: str, low: int | None, high: int | None) -> str:
+    cond = f"regexp_full_match({col}, '[+-]?[0-9]+') AND TRY_CAST({col} AS INTEGER) IS NOT NULL"
+    if low is not None:
+        cond += f" AND TRY_CAST({col} AS INTEGER) >= {low}"
+    if high is not None:
+        cond += f" AND TRY_CAST({col} AS INTEGER) <= {high}"
+    return f"coalesce({cond}, false)"
+
+
+_WALK_CTE = f"""
+WITH RECURSIVE toks AS (
+  SELECT request_id, list_filter(string_split_regex(trim(args), '\\s+'), lambda x: x <> '') AS t
+  FROM run_requests),
+walk AS (
+  SELECT request_id, 0 AS i, NULL::VARCHAR AS pending, false AS unknown,
+         false AS o_debug, false AS o_outputs, false AS o_triangles,
+         NULL::VARCHAR AS o_local, NULL::VARCHAR AS o_partitions, NULL::VARCHAR AS o_trasform,
+         NULL::VARCHAR AS o_dpr, NULL::VARCHAR AS o_friends_rec, NULL::VARCHAR AS o_input
+  FROM toks
+  UNION ALL
+  SELECT w.request_id, w.i + 1,
+         CASE WHEN w.pending IS NOT NULL THEN NULL
+              WHEN k.t[w.i + 1] IN ({_VALUE_OPTS}) THEN k.t[w.i + 1] END,
+         w.unknown OR (w.pending IS NULL AND k.t[w.i + 1] NOT IN ({_OPTS})),
+         w.o_debug OR (w.pending IS NULL AND k.t[w.i + 1] = '--debug'),
+         w.o_outputs OR (w.pending IS NULL AND k.t[w.i + 1] = '--outputs'),
+         w.o_triangles OR (w.pending IS NULL AND k.t[w.i + 1] = '--triangles'),
+         CASE WHEN w.pending = '--local' THEN k.t[w.i + 1] ELSE w.o_local END,
+         CASE WHEN w.pending = '--partitions' THEN k.t[w.i + 1] ELSE w.o_partitions END,
+         CASE WHEN w.pending = '--trasform' THEN k.t[w.i + 1] ELSE w.o_trasform END,
+         CASE WHEN w.pending = '--dpr' THEN k.t[w.i + 1] ELSE w.o_dpr END,
+         CASE WHEN w.pending = '--friends-rec' THEN k.t[w.i + 1] ELSE w.o_friends_rec END,
+         CASE WHEN w.pending = '--input' THEN k.t[w.i + 1] ELSE w.o_input END
+  FROM walk w JOIN toks k ON k.request_id = w.request_id
+  WHERE w.i < len(k.t)),
+parsed AS (
+  SELECT w.* FROM walk w JOIN toks k ON k.request_id = w.request_id WHERE w.i = len(k.t)),
+checked AS (
+  SELECT *, CASE
+    WHEN unknown OR pending IS NOT NULL THEN 'unknown_option'
+    WHEN o_input IS NULL THEN 'missing_input'
+    WHEN o_local IS NOT NULL AND NOT {_sql_int_ok('o_local', 1, None)} THEN 'bad_local'
+    WHEN o_partitions IS NOT NULL AND NOT {_sql_int_ok('o_partitions', 0, 2147483646)}
+      THEN 'bad_partitions'
+    WHEN o_trasform IS NOT NULL AND NOT {_sql_int_ok('o_trasform', 0, 2)} THEN 'bad_trasform'
+    WHEN o_dpr IS NOT NULL AND NOT {_sql_int_ok('o_dpr', 1, 20)} THEN 'bad_dpr'
+    WHEN o_friends_rec IS NOT NULL AND NOT {_sql_int_ok('o_friends_rec', 0, 50)}
+      THEN 'bad_friends_rec'
+  END AS error
+  FROM parsed)
+"""
+RUN_REQUEST_VALIDATION_SQL = _WALK_CTE + """
+SELECT request_id, error IS NULL AS valid, error FROM checked
+"""
+RUN_REQUEST_PLAN_SQL = _WALK_CTE + """
+, launched AS (
+  SELECT request_id, o_input, o_outputs, 'adjacency_both' AS job, NULL::INTEGER AS param
+  FROM checked WHERE error IS NULL AND o_trasform IS NULL AND o_dpr IS NULL
+    AND o_friends_rec IS NULL AND NOT o_triangles
+  UNION ALL SELECT request_id, o_input, o_outputs, 'pagerank', 8 FROM checked
+  WHERE error IS NULL AND o_trasform IS NULL AND o_dpr IS NULL AND o_friends_rec IS NULL
+    AND NOT o_triangles
+  UNION ALL SELECT request_id, o_input, o_outputs, 'recommendations', 0 FROM checked
+  WHERE error IS NULL AND o_trasform IS NULL AND o_dpr IS NULL AND o_friends_rec IS NULL
+    AND NOT o_triangles
+  UNION ALL SELECT request_id, o_input, o_outputs, 'triangles', NULL FROM checked
+  WHERE error IS NULL AND o_trasform IS NULL AND o_dpr IS NULL AND o_friends_rec IS NULL
+    AND NOT o_triangles
+  UNION ALL SELECT request_id, o_input, o_outputs,
+    ['adjacency_in', 'adjacency_out', 'adjacency_both'][TRY_CAST(o_trasform AS INTEGER) + 1], NULL
+  FROM checked WHERE error IS NULL AND o_trasform IS NOT NULL
+  UNION ALL SELECT request_id, o_input, o_outputs, 'pagerank', TRY_CAST(o_dpr AS INTEGER)
+  FROM checked WHERE error IS NULL AND o_dpr IS NOT NULL
+  UNION ALL SELECT request_id, o_input, o_outputs, 'recommendations',
+    TRY_CAST(o_friends_rec AS INTEGER)
+  FROM checked WHERE error IS NULL AND o_friends_rec IS NOT NULL
+  UNION ALL SELECT request_id, o_input, o_outputs, 'triangles', NULL
+  FROM checked WHERE error IS NULL AND o_triangles)
+SELECT request_id, job, param, o_input AS input_path, o_outputs AS save_outputs FROM launched
+"""
