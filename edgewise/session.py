@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -13,12 +14,17 @@ log = logging.getLogger("edgewise")
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared work folder, as named by ``spark.checkpoint.dir``.
 
-    Checkpoints, saved rank vectors, stream state and default job outputs all
-    live below it, so that any executor can read what another one wrote.
+    Saved rank vectors, stream state and default job outputs all live below
+    it, so that any executor can read what another one wrote.  Only a
+    single-machine session (``local`` master) without the setting gets a
+    fresh temporary folder; anywhere else the setting is required.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="edgewise-work-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every "

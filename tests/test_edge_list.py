@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from edgewise.sources import edge_list as el
 from edgewise.sources.sinks import write_edge_list, write_result
 
-CASES = [  # line, kind, (src, dst)
+# Made-up lines for the test, malformed on purpose: (line, kind, (src, dst)).
+CASES = [
     ("# comment", "comment", None),
     ("1\t2", "edge", (1, 2)),
     ("1\t2\r", "edge", (1, 2)),
