@@ -67,46 +67,57 @@ def follow_edges(spark: SparkSession, data_dir: str,
 
 
 def vertices(spark, data_dir):
+    """Every account at either end of a follow edge."""
     return g.vertices(follow_graph(spark, data_dir))
 
 
 def graph_size(spark, data_dir):
+    """Vertex and edge-row counts of the follow graph."""
     return g.graph_size(follow_graph(spark, data_dir))
 
 
 def self_loops(spark, data_dir):
+    """Accounts that follow themselves, with their number of such rows."""
     return g.self_loops(follow_graph(spark, data_dir))
 
 
 def self_loop_guard(spark, data_dir):
+    """Fails when the follow graph holds any self-follow; otherwise empty."""
     return g.self_loops(follow_graph(spark, data_dir), strict=True)
 
 
 def neighbors_in(spark, data_dir):
+    """Each account's distinct followers."""
     return g.neighbors(follow_links(spark, data_dir), "in")
 
 
 def neighbors_out(spark, data_dir):
+    """The distinct accounts each account follows."""
     return g.neighbors(follow_links(spark, data_dir), "out")
 
 
 def neighbors_both(spark, data_dir):
+    """Each account's distinct neighbours in either direction."""
     return g.neighbors(follow_links(spark, data_dir), "both")
 
 
 def degrees(spark, data_dir):
+    """In-, out- and total degree of every account, counting edge rows."""
     return g.degrees(follow_graph(spark, data_dir))
 
 
 def orient_by_degree(spark, data_dir):
+    """Every linked pair oriented from its lower- to its higher-degree end."""
     return g.orient_by_degree(follow_graph(spark, data_dir))
 
 
 def lower_degree_pairs(spark, data_dir):
+    """Per account, pairs of linked neighbours that come before it in degree order."""
     return g.lower_degree_pairs(follow_graph(spark, data_dir))
 
 
 def probe_connections(spark, data_dir):
+    """Whether each probed account follows, and is followed by, its target."""
     return g.probe_connections(follow_links(spark, data_dir),
                                read_table(spark, data_dir, "pair_probes"))
 
@@ -114,48 +125,59 @@ def probe_connections(spark, data_dir):
 # --- adjacency -----------------------------------------------------------------
 
 def adjacency_in(spark, data_dir):
+    """Each account's followers as one sorted list, duplicates kept."""
     return adj.adjacency_in(follow_graph(spark, data_dir))
 
 
 def adjacency_out(spark, data_dir):
+    """Each account's followees as one sorted list, duplicates kept."""
     return adj.adjacency_out(follow_graph(spark, data_dir))
 
 
 def adjacency_both(spark, data_dir):
+    """In- and out-lists of accounts that both follow and are followed."""
     return adj.adjacency_both(follow_graph(spark, data_dir))
 
 
 def adjacency_full(spark, data_dir):
+    """Every account with its in- and out-lists, empty lists included."""
     return adj.adjacency_full(follow_graph(spark, data_dir))
 
 
 # --- friends -----------------------------------------------------------------
 
 def friend_pairs(spark, data_dir):
+    """Pairs of accounts that follow each other."""
     return fr.friend_pairs(follow_links(spark, data_dir))
 
 
 def friend_pairs_exactly_two(spark, data_dir):
+    """Pairs joined by exactly two edge rows, in any direction."""
     return fr.friend_pairs(follow_graph(spark, data_dir), rule="exactly_two")
 
 
 def friend_lists(spark, data_dir):
+    """Each account's friends as one sorted list."""
     return fr.friend_lists(follow_links(spark, data_dir))
 
 
 def friend_candidates(spark, data_dir):
+    """Every not-yet-friend pair sharing friends, with the shared friends, both ways."""
     return fr.friend_candidates(follow_links(spark, data_dir))
 
 
 def recommend_friends(spark, data_dir):
+    """The top five friend suggestions per account, by mutual friends."""
     return fr.recommend_friends(follow_links(spark, data_dir), n=5)
 
 
 def recommend_friends_nested(spark, data_dir):
+    """All friend suggestions per account as one ordered list."""
     return fr.recommend_friends(follow_links(spark, data_dir), n=0, nested=True)
 
 
 def probe_mutual_friends(spark, data_dir):
+    """For each probed pair: are they friends, and how many friends they share."""
     return fr.probe_mutual_friends(follow_links(spark, data_dir),
                                    read_table(spark, data_dir, "pair_probes"))
 
@@ -180,56 +202,69 @@ def load_edge_list(spark, data_dir, output_base=None):
 
 
 def quarantine_edge_lines(spark, data_dir):
+    """The edge-list lines that are neither comments, blank nor valid edges."""
     return el.quarantine_lines(trust_lines(spark, data_dir))
 
 
 def load_edge_list_strict(spark, data_dir):
+    """The edge rows, failing the job at the first bad line."""
     return el.parse_edge_lines(trust_lines(spark, data_dir), on_error="fail")
 
 
 def edge_file_report(spark, data_dir):
+    """Per file: comment, blank, good and bad lines, and self-loop edges."""
     return el.edge_file_report(trust_lines(spark, data_dir))
 
 
 # --- triangles -----------------------------------------------------------------
 
 def triangles(spark, data_dir):
+    """Every triangle of the follow graph with its weight."""
     return tri.triangles(follow_graph(spark, data_dir))
 
 
 def triangle_patterns(spark, data_dir):
+    """Every triangle with its transitive and cyclic edge-choice counts."""
     return tri.triangle_patterns(follow_graph(spark, data_dir))
 
 
 def triangle_count(spark, data_dir):
+    """Number of triangles and their total weight."""
     return tri.triangle_count(follow_graph(spark, data_dir))
 
 
 def vertex_triangle_counts(spark, data_dir):
+    """Triangles through each account, zero included."""
     return tri.vertex_triangle_counts(follow_graph(spark, data_dir))
 
 
 def directed_cycles(spark, data_dir):
+    """Every directed three-cycle of follows, once, smallest id first."""
     return tri.directed_cycles(follow_links(spark, data_dir))
 
 
 def neighbor_triangles_in(spark, data_dir):
+    """Per account, linked pairs among its followers."""
     return tri.neighbor_triangles(follow_links(spark, data_dir), "in")
 
 
 def neighbor_triangles_out(spark, data_dir):
+    """Per account, linked pairs among the accounts it follows."""
     return tri.neighbor_triangles(follow_links(spark, data_dir), "out")
 
 
 def neighbor_triangles_both(spark, data_dir):
+    """Per account, linked pairs among its neighbours."""
     return tri.neighbor_triangles(follow_links(spark, data_dir), "both")
 
 
 def two_hop_paths(spark, data_dir):
+    """Every path of two follow edges, returning paths included."""
     return tri.two_hop_paths(follow_graph(spark, data_dir))
 
 
 def prefix_triangle_count(spark, data_dir):
+    """Triangle count of the earliest tenth of edge rows by event id."""
     events = ff.clean_follow_events(read_table(spark, data_dir, "follow_events"))
     return tri.prefix_triangle_count(events.select("event_id", "src", "dst"))
 
@@ -242,26 +277,32 @@ def rank_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pagerank(spark, data_dir):
+    """Converged PageRank (8 digits, at most 200 rounds) of every account."""
     return pr.pagerank(follow_graph(spark, data_dir), tol_digits=8, max_iter=200)
 
 
 def pagerank_step(spark, data_dir):
+    """One PageRank round from all-ones ranks."""
     return pr.pagerank_step(follow_graph(spark, data_dir))
 
 
 def pagerank_step_from_seeds(spark, data_dir):
+    """One PageRank round from the saved rank vector."""
     return pr.pagerank_step(follow_graph(spark, data_dir), rank_seeds(spark, data_dir))
 
 
 def pagerank_no_sources(spark, data_dir):
+    """PageRank where a vertex that receives nothing drops out."""
     return pr.pagerank(follow_graph(spark, data_dir), keep_sources=False)
 
 
 def pagerank_top_k(spark, data_dir):
+    """The 100 highest-ranked accounts, ranks rounded to 6 places."""
     return pr.pagerank_ranking(pr.pagerank(follow_graph(spark, data_dir)), k=100)
 
 
 def pagerank_convergence_trace(spark, data_dir):
+    """Per PageRank round: vertices ranked and the largest change."""
     return pr.pagerank_iterate(follow_graph(spark, data_dir)).trace_frame(spark)
 
 
@@ -279,61 +320,74 @@ def pagerank_resume(spark, data_dir, state_dir=None):
 # --- summaries -----------------------------------------------------------------
 
 def degree_histogram(spark, data_dir):
+    """How many accounts have each total degree."""
     return sm.degree_histogram(follow_graph(spark, data_dir))
 
 
 def top_followed(spark, data_dir):
+    """The 20 accounts with the most distinct followers."""
     return sm.top_followed(follow_links(spark, data_dir), k=20)
 
 
 def reciprocity_summary(spark, data_dir):
+    """Linked pairs, mutual pairs and their ratio."""
     return sm.reciprocity_summary(follow_links(spark, data_dir))
 
 
 def local_clustering(spark, data_dir):
+    """Local clustering coefficient of every account."""
     return sm.local_clustering(follow_links(spark, data_dir))
 
 
 def graph_transitivity(spark, data_dir):
+    """Closed over connected triples of the undirected follow graph."""
     return sm.graph_transitivity(follow_links(spark, data_dir))
 
 
 def two_hop_reach(spark, data_dir):
+    """Per account, distinct accounts reached in exactly two follow steps."""
     return sm.two_hop_reach(follow_links(spark, data_dir))
 
 
 def vertex_profile(spark, data_dir):
+    """Per account: degrees, friends, triangles and converged PageRank."""
     return sm.vertex_profile(follow_graph(spark, data_dir))
 
 
 # --- whole jobs over edge-list text ------------------------------------------------
 
 def adjacency_in_job(spark, data_dir, output_base=None):
+    """Transform job, incoming mode: parse, list each vertex's sources, save."""
     return jobs.adjacency_job(trust_graph(spark, data_dir), "in",
                               _output_dir(spark, output_base, "trasformed_in"))[0]
 
 
 def adjacency_out_job(spark, data_dir, output_base=None):
+    """Transform job, outgoing mode: parse, list each vertex's targets, save."""
     return jobs.adjacency_job(trust_graph(spark, data_dir), "out",
                               _output_dir(spark, output_base, "trasformed_out"))[0]
 
 
 def adjacency_both_job(spark, data_dir, output_base=None):
+    """Transform job, both mode: parse, list in- and out-lists, save."""
     return jobs.adjacency_job(trust_graph(spark, data_dir), "both",
                               _output_dir(spark, output_base, "trasformed"))[0]
 
 
 def pagerank_job(spark, data_dir, output_base=None):
+    """PageRank job: parse, iterate to 8 digits, save sorted by rank."""
     return jobs.pagerank_job(trust_graph(spark, data_dir), 8,
                              _output_dir(spark, output_base, "dynamicPageRank"))[0]
 
 
 def pagerank_one_round_job(spark, data_dir, output_base=None):
+    """PageRank job stopped after one round from all-ones, saved by rank."""
     return jobs.pagerank_one_round_job(
         trust_graph(spark, data_dir), _output_dir(spark, output_base, "dynamicPageRank_one"))[0]
 
 
 def friend_recommendations_job(spark, data_dir, output_base=None):
+    """Recommendations job: parse, rank every suggestion per user, save."""
     return jobs.recommendations_job(
         trust_graph(spark, data_dir), 0,
         output_dir=_output_dir(spark, output_base, "friendsRecommendations"))[0]
@@ -353,6 +407,7 @@ def pagerank_job_4_digits(spark, data_dir, output_base=None):
 
 
 def triangle_job(spark, data_dir, output_base=None):
+    """Triangle job: parse, list every triangle with its weight, save."""
     return jobs.triangle_job(trust_graph(spark, data_dir),
                              _output_dir(spark, output_base, "triangles"))[0]
 
@@ -372,32 +427,39 @@ def export_edge_list(spark, data_dir, output_base=None):
 # --- submitted command lines -------------------------------------------------------
 
 def run_request_validation(spark, data_dir):
+    """Each submitted command line checked, with its first error."""
     return rq.validate_requests(read_table(spark, data_dir, "run_requests"))
 
 
 def run_request_plan(spark, data_dir):
+    """The jobs each valid command line launches, with their parameters."""
     return rq.plan_requests(read_table(spark, data_dir, "run_requests"))
 
 
 # --- approximate statistics ----------------------------------------------------------
 
 def approx_graph_size(spark, data_dir):
+    """Estimated distinct accounts (HyperLogLog++) and exact edge rows."""
     return ap.approx_graph_size(follow_graph(spark, data_dir))
 
 
 def approx_degree_quantiles(spark, data_dir):
+    """Approximate median and tail quantiles of account degree."""
     return ap.approx_degree_quantiles(follow_graph(spark, data_dir))
 
 
 def approx_top_followed(spark, data_dir):
+    """Accounts receiving at least 1% of all follow edges."""
     return ap.heavy_followed(follow_graph(spark, data_dir), fraction=0.01)
 
 
 def approx_triangle_count(spark, data_dir):
+    """Triangle count and total weight without listing the triangles."""
     return ap.approx_triangle_count(follow_graph(spark, data_dir))
 
 
 def approx_prefix_triangle_count(spark, data_dir):
+    """Triangle count of about the earliest tenth of edge rows."""
     events = ff.clean_follow_events(read_table(spark, data_dir, "follow_events"))
     return ap.approx_prefix_triangle_count(events.select("event_id", "src", "dst"))
 
@@ -425,6 +487,7 @@ def stream_edge_ingest(spark, data_dir, work_dir=None):
 
 
 def stream_degree_counts(spark, data_dir, work_dir=None):
+    """Stream the feed and keep every account's degrees current."""
     work = work_dir or new_work_dir(spark, "stream_degree_counts")
     edge_rows = _stream_ingest(spark, data_dir, work)
     st.run_to_end([st.degree_counts_stream(edge_rows, f"{work}/degrees",
@@ -434,6 +497,7 @@ def stream_degree_counts(spark, data_dir, work_dir=None):
 
 
 def stream_hourly_follows(spark, data_dir, work_dir=None):
+    """Stream the feed and count follows per hour of follow time."""
     work = work_dir or new_work_dir(spark, "stream_hourly_follows")
     edge_rows = _stream_ingest(spark, data_dir, work)
     st.run_to_end([st.hourly_follows_stream(edge_rows, f"{work}/hourly",
@@ -442,6 +506,7 @@ def stream_hourly_follows(spark, data_dir, work_dir=None):
 
 
 def stream_new_friendships(spark, data_dir, work_dir=None):
+    """Stream the feed and record each friendship when it forms."""
     work = work_dir or new_work_dir(spark, "stream_new_friendships")
     events = st.read_follow_stream(spark, _feed_files(data_dir))
     st.run_to_end([st.new_friendships_stream(events, f"{work}/friendships",
