@@ -43,7 +43,13 @@ def kth_smallest(df: DataFrame, column: str, k: int,
         q = k / n
         qs = [max(0.0, q - spread), min(1.0, q + spread)]
         a, b = window.agg(F.percentile_approx(x, qs, ACCURACY)).first()[0]
-        ca, cb = window.agg(F.count_if(x <= F.lit(a)), F.count_if(x <= F.lit(b))).first()
+        la, ca, lb, cb = window.agg(
+            F.count_if(x < F.lit(a)), F.count_if(x <= F.lit(a)),
+            F.count_if(x < F.lit(b)), F.count_if(x <= F.lit(b))).first()
+        if la < k <= ca:
+            return a
+        if lb < k <= cb:
+            return b
         new_lo, new_hi, below = lo, hi, 0
         if ca < k:
             new_lo, below = a, ca

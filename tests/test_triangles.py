@@ -84,3 +84,15 @@ def test_matches_definition(spark, edges):
     assert all(counts[v] == per_vertex.get(v, 0) for v in counts)
     pats = tri.triangle_patterns(df).collect()
     assert all(p.n_transitive + p.n_cyclic == want[(p.a, p.b, p.c)] for p in pats)
+
+
+def test_kth_smallest_with_narrowing_and_ties(spark):
+    from edgewise.functions.selection import discrete_quantile, kth_smallest
+    values = [(i // 3,) for i in range(3000)] + [(None,)]
+    df = spark.createDataFrame(values, "v bigint")
+    ordered = sorted(v for (v,) in values if v is not None)
+    for k in (1, 2, 1500, 2999, 3000):
+        assert kth_smallest(df, "v", k, max_final=100) == ordered[k - 1]
+    ties = spark.createDataFrame([(7,)] * 500, "v bigint")
+    assert kth_smallest(ties, "v", 250, max_final=10) == 7
+    assert discrete_quantile(df, "v", 0.1) == ordered[299]
