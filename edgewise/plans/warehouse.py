@@ -4,8 +4,9 @@ Each function takes ``(spark, data_dir)``, reads the tables it needs from
 ``{data_dir}/{table}.parquet`` and returns a lazy DataFrame.  Reports over the
 follow graph read ``follow_events``; whole jobs over edge-list text read
 ``trust_lines`` (the raw lines of the edge-list files).  Jobs that also save
-results take an optional ``output_base`` and otherwise write below the
-session's shared work folder.
+results take an optional ``output_base`` (their folders below it are replaced
+on each run) and otherwise write to a fresh folder below the session's shared
+work folder.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from edgewise.operators import graph as g
 from edgewise.operators import pagerank as pr
 from edgewise.operators import summaries as sm
 from edgewise.operators import triangles as tri
-from edgewise.session import default_output_base, new_work_dir
+from edgewise.session import new_work_dir
 from edgewise.sources import edge_list as el
 from edgewise.sources import follow_feed as ff
 from edgewise.streaming import feed as st
@@ -50,7 +51,11 @@ def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _output_dir(spark: SparkSession, output_base: str | None, name: str) -> str:
-    return f"{(output_base or default_output_base(spark)).rstrip('/')}/{name}"
+    """``output_base/name`` (replaced on each run), or a fresh folder for this
+    run under the shared work folder when no base is given."""
+    if output_base:
+        return f"{output_base.rstrip('/')}/{name}"
+    return f"{new_work_dir(spark, 'outputs')}/{name}"
 
 
 # --- the follow feed ---------------------------------------------------------

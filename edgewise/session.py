@@ -38,7 +38,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared work folder, unique to one run."""
     return f"{shared_dir(spark)}/edgewise/{purpose}/run-{uuid.uuid4().hex}"
 
-
-def default_output_base(spark: SparkSession) -> str:
-    """Where whole jobs save results when the caller names no folder."""
-    return f"{shared_dir(spark)}/edgewise/outputs"
