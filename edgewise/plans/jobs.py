@@ -135,8 +135,8 @@ PAGERANK_ONE_ROUND_JOB_SQL = _trust_sql("""
 SELECT e.dst AS id, 0.15 + 0.85 * sum(1.0 / o.d) AS rank
 FROM edges e JOIN outdeg o ON o.src = e.src GROUP BY e.dst
 """)
-_RECOMMENDATIONS_BODY = (fr.EXACTLY_TWO_FRIENDS_CTE + fr._CANDIDATES_CTE)
-FRIEND_RECOMMENDATIONS_JOB_SQL = _trust_sql(_RECOMMENDATIONS_BODY + fr._NESTED_BODY)
+_RECOMMENDATIONS_BODY = (fr.EXACTLY_TWO_FRIENDS_CTE + fr.CANDIDATES_CTE)
+FRIEND_RECOMMENDATIONS_JOB_SQL = _trust_sql(_RECOMMENDATIONS_BODY + fr.NESTED_RECOMMENDATIONS_BODY)
 TRIANGLE_JOB_SQL = _trust_sql(tri.TRIANGLES_BODY)
 ALL_JOBS_RUN_SQL = _trust_sql(
     _RECOMMENDATIONS_BODY + tri.LINKED_CTE + """
