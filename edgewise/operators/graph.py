@@ -139,16 +139,25 @@ def orient_by_degree(edges: DataFrame) -> DataFrame:
                          F.when(u_first, F.col("v")).otherwise(F.col("u")).alias("high"))
 
 
-def lower_degree_pairs(edges: DataFrame) -> DataFrame:
-    """For each vertex, the pairs ``a < b`` of linked neighbours that both
-    come before it in (degree, id) order: ``id, a, b``.
-
-    The output holds d(d-1)/2 rows for a vertex with d earlier neighbours,
-    so a popular vertex yields many rows by definition.
+def lower_degree_pairs(edges: DataFrame, direction: str = "both") -> DataFrame:
+    """For each vertex, the pairs ``a < b`` of its neighbours that both come
+    before it in (degree, id) order: ``id, a, b``.
+
+    Neighbours are followers (``in``), followees (``out``) or either
+    (``both``), self excluded; degree counts edge rows at either end as in
+    :func:`degrees`.  The output holds d(d-1)/2 rows for a vertex with d
+    earlier neighbours, so a popular vertex yields many rows by definition.
     """
-    oriented = orient_by_degree(edges)
-    left = oriented.select(F.col("high").alias("id"), F.col("low").alias("a"))
-    right = oriented.select(F.col("high").alias("id"), F.col("low").alias("b"))
+    _check_direction(direction)
+    deg = degrees(edges).select("id", "degree")
+    near = neighbors(edges, direction).where(F.col("id") != F.col("neighbor"))
+    own = deg.select("id", F.col("degree").alias("d_id"))
+    other = deg.select(F.col("id").alias("neighbor"), F.col("degree").alias("d_n"))
+    earlier = (near.join(own, "id").join(other, "neighbor")
+               .where(F.struct("d_n", "neighbor") < F.struct("d_id", "id"))
+               .select("id", "neighbor"))
+    left = earlier.select("id", F.col("neighbor").alias("a"))
+    right = earlier.select("id", F.col("neighbor").alias("b"))
     return left.join(right, "id").where(F.col("a") < F.col("b"))
 
 
@@ -176,6 +185,20 @@ def probe_connections(edges: DataFrame, probes: DataFrame) -> DataFrame:
         F.when(known, F.coalesce(backward, F.lit(0)) > 0).alias("followed_by"))
 
 
+def is_connected(edges: DataFrame, pairs: DataFrame, direction: str = "out") -> DataFrame:
+    """``id, target, connected`` for each row of ``pairs(id, target)``: a
+    direct edge row ``id -> target`` (``out``), ``target -> id`` (``in``) or
+    either (``both``).  Direct adjacency, not reachability; null when
+    ``target`` is null."""
+    _check_direction(direction)
+    numbered = pairs.select("id", "target").withColumn(
+        "probe_id", F.monotonically_increasing_id())
+    answers = probe_connections(edges, numbered)
+    connected = {"out": F.col("follows"), "in": F.col("followed_by"),
+                 "both": F.col("follows") | F.col("followed_by")}[direction]
+    return answers.select("id", "target", connected.alias("connected"))
+
+
 # Definitional SQL (DuckDB) over the follow feed, written from the definitions.
 VERTICES_SQL = with_edges_cte("""
 SELECT src AS id FROM edges UNION SELECT dst AS id FROM edges

@@ -69,3 +69,26 @@ def test_probe_connections(spark, graph):
     assert got[1] == (True, True) and got[2] == (True, True) and got[8] == (True, True)
     assert got[3] == (False, False) and got[5] == (None, None)
     assert got[6] == (False, False) and got[7] == (True, True)
+
+
+def test_lower_degree_pairs_by_direction(graph):
+    basic = graph("basic")
+    assert as_set(g.lower_degree_pairs(basic, "both")) == as_set(g.lower_degree_pairs(basic))
+    # followers of 3 are 1, 2, 5; all come before 3 in degree order
+    assert as_set(g.lower_degree_pairs(basic, "in")) == {(3, 1, 2), (3, 1, 5), (3, 2, 5),
+                                                         (1, 2, 6)}
+    # no vertex follows two accounts that both come before it
+    assert g.lower_degree_pairs(basic, "out").collect() == []
+    # the star's hub follows four leaves, all before it in degree order
+    leaves = [1, 2, 3, 4]
+    assert as_set(g.lower_degree_pairs(graph("star"), "out")) == {
+        (0, a, b) for a in leaves for b in leaves if a < b}
+
+
+def test_is_connected(spark, graph):
+    pairs = spark.createDataFrame([(1, 3), (3, 1), (6, 1), (1, None)], "id bigint, target bigint")
+    basic = graph("basic")
+    out = {(r.id, r.target): r.connected for r in g.is_connected(basic, pairs, "out").collect()}
+    assert out == {(1, 3): True, (3, 1): False, (6, 1): True, (1, None): None}
+    both = {(r.id, r.target): r.connected for r in g.is_connected(basic, pairs, "both").collect()}
+    assert both[(3, 1)] is True
