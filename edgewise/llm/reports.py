@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import bpe
+from edgewise.llm import bpe, line_quality, mixing, token_store
+from edgewise.session import new_work_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,3 +26,24 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("octet_length(ids) div 4").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"))
+
+
+def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality counts and whether it is kept; its source is its host."""
+    return line_quality.judge_documents(read_table(spark, data_dir, "documents"))
+
+
+def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents written to a token file and read back: place, size and checksum of each."""
+    path = f"{new_work_dir(spark, 'token-store')}/tokens"
+    token_store.write_tokens(read_table(spark, data_dir, "documents"), path)
+    return token_store.read_tokens(spark, path).select(
+        "doc_id", "start", F.expr("octet_length(ids) div 4").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"))
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of 150% of the corpus takes."""
+    return mixing.mix_plan(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "size", "source_size", "target",
+        (F.col("size") * F.col("copies")).alias("taken"))
