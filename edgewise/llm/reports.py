@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import bpe, line_quality, mixing, token_store
+from edgewise.llm import bpe, jaccard_join, line_quality, mixing, token_store
 from edgewise.session import new_work_dir
 
 
@@ -47,3 +47,9 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix_plan(read_table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target",
         (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Components of documents that share 85% of their distinct four-word shingles."""
+    return jaccard_join.near_duplicates(
+        read_table(spark, data_dir, "documents"), size=4, percent=85)
