@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import bpe, jaccard_join, line_quality, mixing, token_store
+from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, token_store,
+                          toxicity)
 from edgewise.session import new_work_dir
 
 
@@ -53,3 +54,17 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents that share 85% of their distinct four-word shingles."""
     return jaccard_join.near_duplicates(
         read_table(spark, data_dir, "documents"), size=4, percent=85)
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence names and statements in every document."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from labels outside a held-out third of the documents."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    index = toxicity.fit(docs, labels.where(~toxicity.held_out(F.col("doc_id"))))
+    return toxicity.score_documents(docs, index).select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted",
+        "evidence")
