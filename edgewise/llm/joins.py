@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edgewise.session import new_work_dir
 
 #: A table of at most this many narrow rows (some tens of MB) is sent to every executor.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 500_000
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, token_store,
-                          toxicity)
+from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, surrogates,
+                          token_store, toxicity)
 from edgewise.session import new_work_dir
 
 
@@ -68,3 +68,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_documents(docs, index).select(
         "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted",
         "evidence")
+
+
+def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text with surrogates for personal data, and how many it has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return surrogates.replace_private(docs, count_col="n_entities")

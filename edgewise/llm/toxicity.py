@@ -1,8 +1,8 @@
 """Toxicity scores from the nearest labelled examples.
 
 Examples and documents are TF-IDF vectors over the terms that tell toxic from
-other examples: words, and their first letters, which stand for inflected and
-compound forms.  The most similar examples by exact cosine vote, weighted by
+other examples: words; their first letters, which stand for inflected and
+compound forms; and either of them used repeatedly, as a term of its own.  The most similar examples by exact cosine vote, weighted by
 similarity.  They are found in an inverted index whose posting lists are cut
 into blocks of examples with the largest weight of each: a block is scored only
 if its bound exceeds the similarities already found.
@@ -27,26 +27,53 @@ MAX_EXAMPLES = 6_000
 MAX_TERMS = 1_500
 #: How many standard errors a term's share among toxic examples must lie above that of others.
 MIN_DEVIATION = 4.5
-NEIGHBOURS = 15
+NEIGHBOURS = 25
 BLOCK = 64
 #: A vote of this weight goes to the share of toxic examples among those without any term.
 PRIOR_WEIGHT = 0.25
-PREFIXES = (4, 5)
+#: Bytes of a word's beginning that make a term.
+PREFIXES = (4, 5, 7)
+#: A term that occurs this often in a text also counts as a repeated term.
+REPEATED = 3
 CUTOFF = 0.7
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all terms of all texts, and which text each is from."""
+def _find(sorted_values: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``values`` are in ``sorted_values``, and which of them are there."""
+    if len(sorted_values) == 0:
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    place = np.minimum(np.searchsorted(sorted_values, values), len(sorted_values) - 1)
+    return place, sorted_values[place] == values
+
+
+def _terms(texts: pa.Array, among: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """The distinct terms of each text and how often they occur.
+
+    ``text`` numbers the texts in ascending order; ``base`` is the word or
+    beginning that a repeated term comes from.  ``among`` limits the bases.
+    """
     flat, offsets = flat_bytes(texts)
     w = words(flat, offsets, separators=NON_ALPHANUMERIC)
-    text = np.repeat(np.arange(len(texts)), w.counts)
-    sums, found, of = prefix_hashes(flat, fold_case=True), [w.hashes], [text]
+    of_word = np.repeat(np.arange(len(texts)), w.counts)
+    sums, hashes, text = prefix_hashes(flat, fold_case=True), [w.hashes], [of_word]
     for size in PREFIXES:
         long = w.ends - w.starts > size
         starts = w.starts[long]
-        found.append(mix(span_hashes(sums, starts, starts + size) + np.uint64(size)))
-        of.append(text[long])
-    return np.concatenate(found), np.concatenate(of)
+        hashes.append(mix(span_hashes(sums, starts, starts + size) + np.uint64(size)))
+        text.append(of_word[long])
+    hashes, text = np.concatenate(hashes), np.concatenate(text)
+    if among is not None:
+        known = _find(among, hashes)[1]
+        hashes, text = hashes[known], text[known]
+    own = hashes ^ mix(text.astype(np.uint64) + np.uint64(1))
+    _, first, count = np.unique(own, return_index=True, return_counts=True)
+    again = count >= REPEATED
+    base = np.concatenate([hashes[first], hashes[first[again]]])
+    term = np.concatenate([hashes[first], mix(hashes[first[again]] + np.uint64(REPEATED))])
+    text = np.concatenate([text[first], text[first[again]]])
+    order = np.argsort(text, kind="stable")
+    return {"text": text[order], "base": base[order], "term": term[order],
+            "n": np.concatenate([count, count[again]])[order]}
 
 
 @dataclass
@@ -54,6 +81,7 @@ class ExampleIndex:
     """Posting lists of the examples: ``weights[term, example]``, in blocks of examples."""
 
     terms: np.ndarray
+    bases: np.ndarray
     idf: np.ndarray
     ids: list
     toxic: np.ndarray
@@ -80,17 +108,14 @@ class ExampleIndex:
 
     def score(self, texts: pa.Array) -> tuple[np.ndarray, list[list]]:
         """Each text's share of toxic votes, and the ids of the examples that voted."""
-        hashes, text = _terms(texts)
-        place = np.minimum(np.searchsorted(self.terms, hashes), max(len(self.terms) - 1, 0))
-        known = self.terms[place] == hashes if len(self.terms) else np.zeros(len(hashes), bool)
+        found = _terms(texts, self.bases)
+        place, known = _find(self.terms, found["term"])
+        of, term, count = found["text"][known], place[known], found["n"][known]
         scores, evidence = np.full(len(texts), self.prior), [[] for _ in range(len(texts))]
-        keys, counts = np.unique(text[known] * np.int64(len(self.terms) or 1) + place[known],
-                                 return_counts=True)
-        of, term = np.divmod(keys, len(self.terms) or 1)
         cuts = np.searchsorted(of, np.arange(len(texts) + 1))
         for k in np.unique(of):
             own = slice(cuts[k], cuts[k + 1])
-            weights = (1 + np.log(counts[own])) * self.idf[term[own]]
+            weights = (1 + np.log(count[own])) * self.idf[term[own]]
             weights = (weights / np.linalg.norm(weights)).astype(np.float32)
             near, similar = self.nearest(term[own], weights)
             scores[k] = ((similar @ self.toxic[near] + PRIOR_WEIGHT * self.prior)
@@ -115,17 +140,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, text = _terms(part.column("text"))
-                for k in range(part.num_rows):
-                    distinct, counts = np.unique(hashes[text == k], return_counts=True)
-                    yield pa.RecordBatch.from_arrays(
-                        [part.column("doc").take(pa.array(np.full(len(distinct), k))),
-                         pa.array(distinct.view(np.int64)), pa.array(counts)],
-                        ["doc", "term", "n"])
+                found = _terms(part.column("text"))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc").take(pa.array(found["text"])),
+                     pa.array(found["base"].view(np.int64)), pa.array(found["term"].view(np.int64)),
+                     pa.array(found["n"])], ["doc", "base", "term", "n"])
 
     kind = examples.schema["doc"].dataType.simpleString()
-    found = (examples.mapInArrow(terms, f"doc {kind}, term bigint, n bigint")
-             .groupBy("doc", "term").agg(F.max("n").alias("n"))
+    found = (examples.mapInArrow(terms, f"doc {kind}, base bigint, term bigint, n bigint")
+             .groupBy("doc", "base", "term").agg(F.max("n").alias("n"))
              .join(F.broadcast(chosen), F.col("doc") == F.col("id")).drop("id"))
     positive = sum(rows.values())
     negative = len(rows) - positive
@@ -133,18 +156,21 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     spread = F.sqrt(share * (1 - share) * (1 / max(positive, 1) + 1 / max(negative, 1)))
     deviation = (F.col("hits") / max(positive, 1)
                  - (F.col("df") - F.col("hits")) / max(negative, 1)) / spread
-    vocabulary = (found.groupBy("term").agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
+    vocabulary = (found.groupBy("base", "term")
+                  .agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
                   .where((F.col("df") > 1) & (share < 1)).where(deviation >= MIN_DEVIATION)
-                  .orderBy(deviation.desc(), "term").limit(MAX_TERMS).select("term", "df"))
-    vocabulary = [(r["term"], r["df"]) for r in vocabulary.collect()]
-    known = spark.createDataFrame(vocabulary, "term bigint, df bigint")
+                  .orderBy(deviation.desc(), "term").limit(MAX_TERMS).select("term", "df", "base"))
+    vocabulary = [tuple(r) for r in vocabulary.collect()]
+    known = spark.createDataFrame([(t,) for t, _, _ in vocabulary], "term bigint")
     postings = found.join(F.broadcast(known), "term").select("doc", "term", "n").toPandas()
 
-    names = np.array([t for t, _ in vocabulary], np.int64).view(np.uint64)
+    names = np.array([t for t, _, _ in vocabulary], np.int64).view(np.uint64)
     order = np.argsort(names)
-    idf = np.log((1 + len(rows)) / (1 + np.array([n for _, n in vocabulary], float)))[order] + 1
+    idf = np.log((1 + len(rows)) / (1 + np.array([n for _, n, _ in vocabulary], float)))[order] + 1
     names = names[order]
-    ids = sorted(set(postings["doc"]), key=lambda i: (rows[i], i))
+    bases = np.unique(np.array([b for _, _, b in vocabulary], np.int64).view(np.uint64))
+    voting = set(postings["doc"])
+    ids = [i for i in rows if i in voting]  # in order of hash, so that ties fall evenly
     number = {i: k for k, i in enumerate(ids)}
     weights = np.zeros((len(names), -(-len(ids) // BLOCK) * BLOCK), np.float32)
     term = np.searchsorted(names, postings["term"].to_numpy(np.int64).view(np.uint64))
@@ -153,7 +179,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
     without = [toxic for i, toxic in rows.items() if i not in number]
     return ExampleIndex(
-        names, idf, ids, np.array([rows[i] for i in ids] + [0] * (weights.shape[1] - len(ids)),
+        names, bases, idf, ids, np.array([rows[i] for i in ids] + [0] * (weights.shape[1] - len(ids)),
                                   np.float32),
         weights, weights.reshape(len(names), -1, BLOCK).max(axis=2),
         sum(without) / len(without) if without else 0.0)
