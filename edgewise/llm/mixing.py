@@ -107,5 +107,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.sequence(F.lit(1), "copies").alias("taken_copies"))
     taken = docs.join(plan, docs[id_col].eqNullSafe(plan["taken_id"])
                       & docs[source_col].eqNullSafe(plan["taken_source"]))
-    return taken.withColumn("taken_copies", F.explode("taken_copies")).select(
-        *(docs[c] for c in docs.columns))
+    names = {f"c{k}": c for k, c in enumerate(docs.columns)}
+    return (taken.select(*(docs[c].alias(k) for k, c in names.items()),
+                         F.explode(plan["taken_copies"]))
+            .select(*(F.col(k).alias(c) for k, c in names.items())))

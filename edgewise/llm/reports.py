@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, surrogates,
-                          token_store, toxicity)
+from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, repeats,
+                          surrogates, token_store, toxicity)
 from edgewise.session import new_work_dir
 
 
@@ -74,3 +74,11 @@ def private_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many it has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return surrogates.replace_private(docs, count_col="n_entities")
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without repeated strings of 400 bytes."""
+    left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
+    return left.select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
