@@ -1,9 +1,9 @@
 """Exact order statistics without sorting or collecting the whole column.
 
-:func:`kth_smallest` narrows a bracket around the wanted rank with
-``percentile_approx`` and verifies it with exact counts, so every pass is a
-distributed aggregation that returns a few scalars.  Once the bracket holds
-at most ``max_final`` values, a bounded top-k picks the exact answer.
+:func:`kth_smallest` cuts the column's range into intervals, counts the values
+in each, and goes on with the interval that holds the wanted rank.  A pass is
+one distributed count that returns at most some ``FAN_OUT`` rows, and the
+number of passes depends on the range alone, not on how many values there are.
 """
 
 from __future__ import annotations
@@ -14,55 +14,32 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 10_000
+FAN_OUT = 4096
 
 
-def kth_smallest(df: DataFrame, column: str, k: int,
-                 max_final: int = 200_000, n: int | None = None) -> object:
-    """The ``k``-th smallest (1-based) non-null value of ``column``.
+def kth_smallest(df: DataFrame, column: str, k: int) -> int:
+    """The ``k``-th smallest (1-based) non-null value of an integer column.
 
-    Duplicates count separately, as in SQL's ``percentile_disc``.  ``n``, if
-    known, is the number of non-null values.
+    Duplicates count separately, as in SQL's ``percentile_disc``.
     """
     x = F.col(column)
-    values = df.select(x).where(x.isNotNull())
-    lo = hi = None
-    if n is None:
-        n = values.count()
+    lo, hi, n = df.agg(F.min(x), F.max(x), F.count(x)).first()
     if not 1 <= k <= n:
         raise ValueError(f"k={k} is outside 1..{n}")
-    while True:
-        window = values
-        if lo is not None:
-            window = window.where(x > F.lit(lo))
-        if hi is not None:
-            window = window.where(x <= F.lit(hi))
-        if n <= max_final:
-            return window.orderBy(x).offset(k - 1).limit(1).collect()[0][0]
-        spread = 3.0 / ACCURACY
-        q = k / n
-        qs = [max(0.0, q - spread), min(1.0, q + spread)]
-        a, b = window.agg(F.percentile_approx(x, qs, ACCURACY)).first()[0]
-        la, ca, lb, cb = window.agg(
-            F.count_if(x < F.lit(a)), F.count_if(x <= F.lit(a)),
-            F.count_if(x < F.lit(b)), F.count_if(x <= F.lit(b))).first()
-        if la < k <= ca:
-            return a
-        if lb < k <= cb:
-            return b
-        new_lo, new_hi, below = lo, hi, 0
-        if ca < k:
-            new_lo, below = a, ca
-        if cb >= k:
-            new_hi, upto = b, cb
-        else:
-            upto = n
-        if (new_lo, new_hi) == (lo, hi):
-            raise RuntimeError("quantile bracket did not narrow")
-        lo, hi, k, n = new_lo, new_hi, k - below, upto - below
-
-
-def discrete_quantile(df: DataFrame, column: str, fraction: float) -> object:
+    while lo < hi:
+        width = (hi - lo) // FAN_OUT + 1
+        start = x - F.pmod(x, F.lit(width))
+        counts = (df.where(x.between(F.lit(lo), F.lit(hi))).groupBy(start.alias("start")).count()
+                  .orderBy("start").collect())
+        for start, count in counts:
+            if k <= count:
+                break
+            k -= count
+        lo, hi = max(lo, start), min(hi, start + width - 1)
+    return lo
+
+
+def discrete_quantile(df: DataFrame, column: str, fraction: float) -> int | None:
     """The smallest value ``c`` with at least ``fraction`` of rows ``<= c``.
 
     Returns None on an empty column.  Only the one column is kept (persisted)
@@ -74,7 +51,6 @@ def discrete_quantile(df: DataFrame, column: str, fraction: float) -> object:
         n = values.count()
         if n == 0:
             return None
-        k = max(1, math.ceil(fraction * n - 1e-9))
-        return kth_smallest(values, column, k, n=n)
+        return kth_smallest(values, column, max(1, math.ceil(fraction * n - 1e-9)))
     finally:
         values.unpersist()

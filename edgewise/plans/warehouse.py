@@ -212,8 +212,10 @@ def quarantine_edge_lines(spark, data_dir):
 
 
 def load_edge_list_strict(spark, data_dir):
-    """The edge rows, failing the job at the first bad line."""
-    return el.parse_edge_lines(trust_lines(spark, data_dir), on_error="fail")
+    """The edge rows, or no row at all but an error if any line is bad."""
+    lines = trust_lines(spark, data_dir)
+    el.fail_on_bad_line(lines)
+    return el.parse_edge_lines(lines, on_error="fail")
 
 
 def edge_file_report(spark, data_dir):
@@ -516,5 +518,4 @@ def stream_new_friendships(spark, data_dir, work_dir=None):
     events = st.read_follow_stream(spark, _feed_files(data_dir))
     st.run_to_end([st.new_friendships_stream(events, f"{work}/friendships",
                                              f"{work}/checkpoints/friendships")])
-    return spark.read.schema("a bigint, b bigint, formed_at timestamp").parquet(
-        f"{work}/friendships")
+    return spark.read.schema(st.FRIENDSHIP_SCHEMA).parquet(f"{work}/friendships/batch_id=*")

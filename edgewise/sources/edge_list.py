@@ -76,6 +76,15 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line",
     return typed.where(keep).select("src", "dst")
 
 
+def fail_on_bad_line(lines: DataFrame, line_col: str = "line") -> None:
+    """Raise the error of :func:`parse_edge_lines` at once if any line is bad.
+
+    For loads that must return all rows or none, also to a caller who reads
+    only a few of them.
+    """
+    parse_edge_lines(quarantine_lines(lines, line_col).limit(1), line_col, "fail").collect()
+
+
 def quarantine_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """The bad lines, exactly as stored, with all their other columns."""
     return (classify_edge_lines(lines, line_col)

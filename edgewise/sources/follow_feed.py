@@ -53,15 +53,6 @@ def follow_edges(events: DataFrame) -> DataFrame:
             .select("src", "dst"))
 
 
-def follow_pairs(events: DataFrame) -> DataFrame:
-    """Distinct directed pairs ``src, dst`` of the follow graph.
-
-    Jobs that only ask whether an edge exists skip the event-id
-    de-duplication: redelivered copies cannot change a distinct pair.
-    """
-    return known_ends(events).select("src", "dst").distinct()
-
-
 def write_clean_edges(events: DataFrame, path: str) -> dict:
     """Write the cleaned edge table to ``path`` as Parquet, replacing it.
 

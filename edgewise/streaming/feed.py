@@ -9,28 +9,22 @@ Pipeline::
     follow feed --(pair state)--> new friendships
 
 Every query keeps its progress and state in a checkpoint folder, so a
-restart neither loses nor repeats rows.  The ingest, hourly and friendship queries
-write through Spark's file sink, which commits each micro-batch exactly once.
-The degree query emits the rows each batch changed (update mode) into one
-folder per batch id, overwriting that folder if a batch is replayed; the
-current table is the latest row per key (:func:`latest_rows`).
-
-De-duplication keeps only a bounded window of event ids: a redelivered copy
-repeats its original's ``received_at``, and the feed arrives in receipt order,
-so copies older than the ``received_at`` watermark belong to events already
-kept and are dropped.
+restart neither loses nor repeats rows.  The ingest and hourly queries write
+through Spark's file sink, which commits each micro-batch exactly once.  The
+degree and friendship queries write one folder per batch id, overwriting that
+folder if a batch is replayed; the current degree table is the latest row per
+key (:func:`latest_rows`).
+
+De-duplication has no time limit: an event counts once however far behind the
+others it arrives.  Its state keeps every event id seen, spread over the state
+partitions, so a large feed needs the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 FOLLOW_EVENTS_SCHEMA = ("event_id bigint, src bigint, dst bigint, "
                         "followed_at timestamp, received_at timestamp")
@@ -56,17 +50,15 @@ def _start(writer, once: bool) -> StreamingQuery:
 
 
 def ingest_edges(events: DataFrame, edge_path: str, rejects_path: str,
-                 checkpoint_dir: str, dedup_delay: str = "1 day",
-                 once: bool = True) -> list[StreamingQuery]:
+                 checkpoint_dir: str, once: bool = True) -> list[StreamingQuery]:
     """Append clean edge rows to ``edge_path`` and null-end rows to ``rejects_path``.
 
-    Each event id reaches the edge table once, even when its copy arrives in
-    a later batch or after a restart.  Returns the two running queries.
+    Each event id reaches the edge table once, even when it arrives days behind
+    the others, or its copy in a later batch or after a restart.  Returns the two running queries.
     """
     known = F.col("src").isNotNull() & F.col("dst").isNotNull()
     edges = (events.where(known)
-             .withWatermark("received_at", dedup_delay)
-             .dropDuplicatesWithinWatermark(["event_id"])
+             .dropDuplicates(["event_id"])
              .select("event_id", "src", "dst", "followed_at"))
     rejects = events.where(~known)
     q_edges = _start(edges.writeStream.format("parquet").outputMode("append")
@@ -155,46 +147,34 @@ def hourly_follows_table(spark: SparkSession, path: str, checkpoint_dir: str) ->
     return done.unionByName(still_open)
 
 
-_PAIR_STATE = "first_fwd timestamp, first_bwd timestamp, emitted boolean"
-_FRIENDSHIP = "a bigint, b bigint, formed_at timestamp"
-
-
-def _track_pair(key, batches, state):
-    """Per unordered pair: earliest receipt each way; emit once both exist."""
-    first_fwd, first_bwd, emitted = state.get if state.exists else (None, None, False)
-    for pdf in batches:
-        fwd = pdf.loc[pdf["forward"], "received_at"]
-        bwd = pdf.loc[~pdf["forward"], "received_at"]
-        if len(fwd):
-            first_fwd = fwd.min() if first_fwd is None else min(first_fwd, fwd.min())
-        if len(bwd):
-            first_bwd = bwd.min() if first_bwd is None else min(first_bwd, bwd.min())
-    out = []
-    if not emitted and first_fwd is not None and first_bwd is not None:
-        out.append((key[0], key[1], max(first_fwd, first_bwd)))
-        emitted = True
-    state.update((first_fwd, first_bwd, emitted))
-    yield pd.DataFrame(out, columns=["a", "b", "formed_at"])
+FRIENDSHIP_SCHEMA = "a bigint, b bigint, formed_at timestamp"
 
 
 def new_friendships_stream(events: DataFrame, path: str, checkpoint_dir: str,
                            once: bool = True) -> StreamingQuery:
     """Emit ``a, b, formed_at`` once per pair when its second direction arrives.
 
-    Redelivered copies and re-follows cannot re-emit a pair: the state keeps
-    the earliest receipt per direction and whether the pair was emitted.
+    The state keeps each pair's earliest receipt per direction.  A batch emits
+    the pairs it touched that have both, less those that earlier batches
+    emitted, into a folder of its own, which a replayed batch replaces.
     """
-    rows = (events.where(F.col("src").isNotNull() & F.col("dst").isNotNull()
-                         & (F.col("src") != F.col("dst")))
-            .select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"),
-                    (F.col("src") < F.col("dst")).alias("forward"), "received_at"))
-    # The state function travels by value, so executors need not have this
-    # package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    formed = rows.groupBy("a", "b").applyInPandasWithState(
-        _track_pair, _FRIENDSHIP, _PAIR_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(formed.writeStream.format("parquet").outputMode("append")
-                  .option("path", path)
+    forward = F.col("src") < F.col("dst")
+    first = (events.where(F.col("src").isNotNull() & F.col("dst").isNotNull()
+                          & (F.col("src") != F.col("dst")))
+             .groupBy(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+             .agg(F.min(F.when(forward, F.col("received_at"))).alias("there"),
+                  F.min(F.when(~forward, F.col("received_at"))).alias("back")))
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        formed = batch.where(F.col("there").isNotNull() & F.col("back").isNotNull()).select(
+            "a", "b", F.greatest("there", "back").alias("formed_at"))
+        if batch_id:
+            earlier = (batch.sparkSession.read.schema(f"{FRIENDSHIP_SCHEMA}, batch_id bigint")
+                       .parquet(path).where(F.col("batch_id") < batch_id))
+            formed = formed.join(earlier, ["a", "b"], "left_anti")
+        formed.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return _start(first.writeStream.outputMode("update").foreachBatch(emit)
                   .option("checkpointLocation", checkpoint_dir), once)
 
 

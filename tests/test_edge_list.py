@@ -77,3 +77,9 @@ def test_write_result_counts_and_sorts(spark, scratch):
     df = spark.createDataFrame([(1, [3, 1]), (2, [])], "id bigint, l array<bigint>")
     assert write_result(df, f"{scratch}/out", sort_by=[F.desc("id")]) == 2
     assert [r.value for r in spark.read.text(f"{scratch}/out").collect()] == ["2\t[]", "1\t[3,1]"]
+
+
+def test_strict_check_fails_before_any_row_is_read(lines):
+    el.fail_on_bad_line(lines.where(F.col("line_no") <= 10))
+    with pytest.raises(Exception, match=r"bad edge-list line in .*f\.txt at line 1[1-8]"):
+        el.fail_on_bad_line(lines)

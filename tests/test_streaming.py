@@ -63,6 +63,41 @@ def test_hourly_counts_and_friendships(spark, scratch):
 
     source = st.read_follow_stream(spark, f"{feed}/part*", files_per_batch=1)
     st.run_to_end([st.new_friendships_stream(source, f"{work}/friends", f"{work}/ckpt/f")])
-    formed = {(r.a, r.b): r.formed_at for r in spark.read.parquet(f"{work}/friends").collect()}
+    formed = {(r.a, r.b): r.formed_at for r in spark.read.schema(
+        st.FRIENDSHIP_SCHEMA).parquet(f"{work}/friends/batch_id=*").collect()}
     assert formed == {(1, 2): T0 + dt.timedelta(minutes=6),
                       (1, 3): T0 + dt.timedelta(minutes=60 * 24 * 2 + 1)}
+
+
+def test_late_events_are_counted_everywhere_after_a_restart(spark, scratch):
+    """Three files, the last one three days behind the others, read in two runs."""
+    day = 60 * 24
+    batches = [[event(1, 1, 2, 5 * day, 5 * day)], [event(2, 2, 1, 5 * day + 70, 5 * day + 70)],
+               [event(3, 1, 3, 2 * day, 2 * day), event(1, 1, 2, 5 * day, 5 * day)]]
+    feed, work = f"{scratch}/feed", f"{scratch}/work"
+    for first, files in ((0, batches[:2]), (2, batches[2:])):
+        write_files(spark, feed, files, first=first)
+        source = st.read_follow_stream(spark, f"{feed}/part*", files_per_batch=1)
+        st.run_to_end(st.ingest_edges(source, f"{work}/edges", f"{work}/rejects", f"{work}/c"))
+        edges = spark.readStream.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges")
+        st.run_to_end([st.degree_counts_stream(edges, f"{work}/deg", f"{work}/c/deg"),
+                       st.hourly_follows_stream(edges, f"{work}/hourly", f"{work}/c/hourly")])
+    stored = spark.read.schema(st.EDGE_SCHEMA).parquet(f"{work}/edges").collect()
+    assert sorted(r.event_id for r in stored) == [1, 2, 3]
+    degrees = st.latest_rows(spark, f"{work}/deg", ["id"], "id bigint, degree bigint").collect()
+    assert {tuple(r) for r in degrees} == {(1, 3), (2, 2), (3, 1)}
+    hourly = st.hourly_follows_table(spark, f"{work}/hourly", f"{work}/c/hourly").collect()
+    assert sum(r.n_follows for r in hourly) == 3
+
+
+def test_a_friendship_is_emitted_once_across_restarts(spark, scratch):
+    batches = [[event(1, 1, 2, 0, 1), event(2, 4, 3, 1, 2)],
+               [event(3, 2, 1, 5, 6), event(4, 5, 5, 6, 7)],
+               [event(5, 1, 2, 8, 9), event(6, 3, 4, 9, 10), event(3, 2, 1, 5, 6)]]
+    for n, rows in enumerate(batches):
+        write_files(spark, f"{scratch}/feed", [rows], first=n)
+        source = st.read_follow_stream(spark, f"{scratch}/feed/part*", files_per_batch=1)
+        st.run_to_end([st.new_friendships_stream(source, f"{scratch}/friends", f"{scratch}/c")])
+    formed = spark.read.schema(st.FRIENDSHIP_SCHEMA).parquet(f"{scratch}/friends/batch_id=*")
+    assert sorted(tuple(r) for r in formed.collect()) == [
+        (1, 2, T0 + dt.timedelta(minutes=6)), (3, 4, T0 + dt.timedelta(minutes=10))]

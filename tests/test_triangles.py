@@ -92,7 +92,7 @@ def test_kth_smallest_with_narrowing_and_ties(spark):
     df = spark.createDataFrame(values, "v bigint")
     ordered = sorted(v for (v,) in values if v is not None)
     for k in (1, 2, 1500, 2999, 3000):
-        assert kth_smallest(df, "v", k, max_final=100) == ordered[k - 1]
+        assert kth_smallest(df, "v", k) == ordered[k - 1]
     ties = spark.createDataFrame([(7,)] * 500, "v bigint")
-    assert kth_smallest(ties, "v", 250, max_final=10) == 7
+    assert kth_smallest(ties, "v", 250) == 7
     assert discrete_quantile(df, "v", 0.1) == ordered[299]
