@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.joins import BROADCAST_ROWS, saved
+from edgewise.llm.joins import saved, sized
 from edgewise.session import new_work_dir
 
 MASCULINE_TITLES = ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Господин")
@@ -27,25 +27,38 @@ _NAME = r"\p{Lu}\p{Ll}+(?:[ -]\p{Lu}\p{Ll}+){0,2}"
 
 
 def _after_title(titles: tuple[str, ...]) -> str:
-    return rf"(?<=(?<![\p{{L}}])(?:{'|'.join(titles)})\.?[ ]){_NAME}"
+    return rf"(?=\p{{Lu}})(?<=[ ])(?<=(?<![\p{{L}}])(?:{'|'.join(titles)})\.?[ ]){_NAME}"
 
 
-#: How each kind of entity is written, the more specific kinds first.
+#: How each kind of entity is written, the more specific kinds first.  Each pattern begins with
+#: what rules out most places at once.
 KINDS = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "credential": r"(?<=\b(?:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}"
+    "credential": r"(?<=[=: \"'])(?<=[=:][ ]{0,2}[\"']{0,1})(?<=\b(?:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}"
                   r"[\"']{0,1})[A-Za-z0-9+/_.~-]{8,}",
-    "card": r"(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
-    "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
-    "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "card": r"(?=\d)(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
+    "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "ssn": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "phone": r"(?=[+(\d])(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
     "feminine_name": _after_title(FEMININE_TITLES),
     "masculine_name": _after_title(MASCULINE_TITLES),
 }
 #: A group of its own per kind would shift the back reference, so cards name theirs.
 PATTERN = "|".join(KINDS.values()).replace("([ -]?)", "(?<gap>[ -]?)").replace(r"\1", r"\k<gap>")
 
+
+def may_be_private(text: Column) -> Column:
+    """Whether a text has a character or title that some kind of entity needs.
+
+    Spares other texts the search for every pattern at every place.
+    """
+    found = text.rlike("[0-9@=:]")
+    for title in (*MASCULINE_TITLES, *FEMININE_TITLES):
+        found = found | text.contains(title)
+    return found
+
+
 #: Letters of surrogate names: consonants and vowels in turn.
 _SYLLABLES = {"latin": ("bdfglmnrstvk", "aeiou"), "cyrillic": ("бдвглмнрстзк", "аеиоу")}
 
@@ -160,8 +173,9 @@ def replace_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     work = new_work_dir(docs.sparkSession, "private")
     text = docs[text_col].cast("string")
-    matches = F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0))
-    before = F.transform(F.split(text, PATTERN, -1), lambda part: F.lower(F.substring_index(
+    searched = F.when(may_be_private(text), text)
+    matches = F.regexp_extract_all(searched, F.lit(PATTERN), F.lit(0))
+    before = F.transform(F.split(searched, PATTERN, -1), lambda part: F.lower(F.substring_index(
         F.trim(part), " ", -1)))
     feminine = [t.lower() for t in FEMININE_TITLES]
     masculine = [t.lower() for t in MASCULINE_TITLES]
@@ -181,15 +195,13 @@ def replace_private(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     lambda s: s["surrogate"]).alias("surrogates")).select(
         F.col("id").alias("private_id"), F.col("text_hash").alias("private_text"), "surrogates"),
         f"{work}/by_text")
-    # Surrogates of few documents go to every executor and the texts stay where they are.
-    few = found.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    joined = docs.join(F.broadcast(by_text) if few else by_text,
+    joined = docs.join(sized(by_text),
                        docs[id_col].eqNullSafe(by_text["private_id"])
                        & (F.xxhash64(text) == by_text["private_text"]), "left")
     rebuilt = F.array_join(F.transform(F.split(text, PATTERN, -1), lambda part, i: F.concat(
-        part, F.coalesce(F.get("surrogates", i), F.lit("")))), "")
-    columns = [F.when(F.col("surrogates").isNull(), docs[c]).otherwise(rebuilt).alias(c)
+        part, F.coalesce(F.get(by_text["surrogates"], i), F.lit("")))), "")
+    columns = [F.when(by_text["surrogates"].isNull(), docs[c]).otherwise(rebuilt).alias(c)
                if c == text_col else docs[c] for c in docs.columns]
     if count_col:
-        columns.append(F.coalesce(F.size("surrogates"), F.lit(0)).alias(count_col))
+        columns.append(F.coalesce(F.size(by_text["surrogates"]), F.lit(0)).alias(count_col))
     return joined.select(*columns)
