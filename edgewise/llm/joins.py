@@ -17,14 +17,19 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def match_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents whose id is in ``ids`` (one column ``id``), or is not (``left_anti``).
+def sized(df: DataFrame) -> DataFrame:
+    """Mark a saved table of narrow rows to be sent to every executor if it is small.
 
-    Texts stay where they are if the ids are few enough to be sent to every
-    executor; otherwise both sides are shuffled.
+    The other side of the join then stays where it is; of a larger table both
+    sides are shuffled.
     """
-    few = ids.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return docs.join(F.broadcast(ids) if few else ids, docs[id_col] == ids["id"], how)
+    return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
+
+
+def match_ids(docs: DataFrame, id_col: str, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Documents whose id is in ``ids`` (one column ``id``), or is not (``left_anti``)."""
+    ids = sized(ids)
+    return docs.join(ids, docs[id_col] == ids["id"], how)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
