@@ -41,7 +41,7 @@ def bucket_counts(texts: DataFrame, features: Callable[[pa.Array], np.ndarray],
                                          ["bucket", "n"])
 
     total = (texts.select(F.col("text").cast("string")).mapInArrow(count, "bucket bigint, n bigint")
-             .groupBy("bucket").agg(F.sum("n").alias("n")).toPandas())  # at most 2**bits rows
+             .groupBy("bucket").agg(F.sum("n").alias("n")).toArrow())  # at most 2**bits rows
     counts = np.zeros(1 << bits, np.int64)
-    counts[total["bucket"].to_numpy(np.int64)] = total["n"]
+    counts[total["bucket"].to_numpy()] = total["n"].to_numpy()
     return counts
