@@ -19,14 +19,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgewise.llm.arrow_text import (NON_ALPHANUMERIC, flat_bytes, mix, prefix_hashes, slices,
-                                     span_hashes, words)
-from edgewise.llm.joins import match_ids
+                                     span_hashes, word_windows, words)
+from edgewise.llm.joins import match_ids, saved
+from edgewise.session import new_work_dir
 
 #: Labelled rows learnt from; of more, those with the smallest hash of their id.
 MAX_EXAMPLES = 6_000
 MAX_TERMS = 1_500
 #: How many standard errors a term's share among toxic examples must lie above that of others.
-MIN_DEVIATION = 4.5
+MIN_DEVIATION = 5.0
+#: A term must occur in this share of the toxic examples, and in three of them at least.
+MIN_SHARE = 0.02
 NEIGHBOURS = 25
 BLOCK = 64
 #: A vote of this weight goes to the share of toxic examples among those without any term.
@@ -76,6 +79,15 @@ def _terms(texts: pa.Array, among: np.ndarray | None = None) -> dict[str, np.nda
             "n": np.concatenate([count, count[again]])[order]}
 
 
+def _families(texts: pa.Array) -> np.ndarray:
+    """The smallest hash of five consecutive words: near copies mostly have it in common."""
+    w = words(*flat_bytes(texts))
+    index, hashes = word_windows(w, 5)
+    cuts = np.searchsorted(index, w.first)
+    return np.array([hashes[a:b].min() if a < b else w.hashes[k:m].sum(dtype=np.uint64)
+                     for a, b, k, m in zip(cuts, cuts[1:], w.first, w.first[1:])], np.uint64)
+
+
 @dataclass
 class ExampleIndex:
     """Posting lists of the examples: ``weights[term, example]``, in blocks of examples."""
@@ -126,30 +138,43 @@ class ExampleIndex:
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         label_col: str = "toxic") -> ExampleIndex:
-    """Index up to ``MAX_EXAMPLES`` labelled documents (rows with a null label are left out)."""
+    """Index up to ``MAX_EXAMPLES`` labelled documents (rows with a null label are left out).
+
+    Of near copies one is an example; else their common words would look toxic.
+    """
     rows = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("toxic"))
     rows = rows.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
     rows = {r["id"]: r["toxic"] for r in rows.collect()}
     spark = docs.sparkSession
-    chosen = spark.createDataFrame(list(rows.items()), labels.select(
-        F.col(id_col).alias("id")).schema.add("toxic", "integer"))
+    id_type = labels.select(F.col(id_col).alias("id")).schema
+
+    def table(ids: dict) -> DataFrame:
+        return spark.createDataFrame(list(ids.items()), id_type.fromJson(id_type.jsonValue()).add(
+            "toxic", "integer"))
+
     examples = match_ids(docs.select(docs[id_col].alias("doc"), docs[text_col].cast("string")
-                                     .alias("text")), "doc", chosen.select("id"))
+                                     .alias("text")), "doc", table(rows).select("id"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found = _terms(part.column("text"))
+                found, families = _terms(part.column("text")), _families(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc").take(pa.array(found["text"])),
+                     pa.array(families[found["text"]].view(np.int64)),
                      pa.array(found["base"].view(np.int64)), pa.array(found["term"].view(np.int64)),
-                     pa.array(found["n"])], ["doc", "base", "term", "n"])
+                     pa.array(found["n"])], ["doc", "family", "base", "term", "n"])
 
     kind = examples.schema["doc"].dataType.simpleString()
-    found = (examples.mapInArrow(terms, f"doc {kind}, base bigint, term bigint, n bigint")
-             .groupBy("doc", "base", "term").agg(F.max("n").alias("n"))
-             .join(F.broadcast(chosen), F.col("doc") == F.col("id")).drop("id"))
+    found = saved(examples.mapInArrow(
+        terms, f"doc {kind}, family bigint, base bigint, term bigint, n bigint"),
+        f"{new_work_dir(spark, 'toxicity')}/terms")
+    family = {r["doc"]: r["family"] for r in found.select("doc", "family").distinct().collect()}
+    first = {family[i]: i for i in reversed(rows) if i in family}
+    rows = {i: toxic for i, toxic in rows.items() if first.get(family.get(i), i) == i}
+    found = (found.groupBy("doc", "base", "term").agg(F.max("n").alias("n"))
+             .join(F.broadcast(table(rows)), F.col("doc") == F.col("id")).drop("id"))
     positive = sum(rows.values())
     negative = len(rows) - positive
     share = F.col("df") / len(rows) if rows else F.lit(0.0)
@@ -158,30 +183,30 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
                  - (F.col("df") - F.col("hits")) / max(negative, 1)) / spread
     vocabulary = (found.groupBy("base", "term")
                   .agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
-                  .where((F.col("df") > 1) & (share < 1)).where(deviation >= MIN_DEVIATION)
+                  .where((F.col("hits") >= max(3, MIN_SHARE * positive)) & (share < 1)).where(deviation >= MIN_DEVIATION)
                   .orderBy(deviation.desc(), "term").limit(MAX_TERMS).select("term", "df", "base"))
     vocabulary = [tuple(r) for r in vocabulary.collect()]
     known = spark.createDataFrame([(t,) for t, _, _ in vocabulary], "term bigint")
-    postings = found.join(F.broadcast(known), "term").select("doc", "term", "n").toPandas()
+    postings = found.join(F.broadcast(known), "term").select("doc", "term", "n").toArrow()
 
     names = np.array([t for t, _, _ in vocabulary], np.int64).view(np.uint64)
     order = np.argsort(names)
     idf = np.log((1 + len(rows)) / (1 + np.array([n for _, n, _ in vocabulary], float)))[order] + 1
     names = names[order]
     bases = np.unique(np.array([b for _, _, b in vocabulary], np.int64).view(np.uint64))
-    voting = set(postings["doc"])
+    voting = set(postings["doc"].to_pylist())
     ids = [i for i in rows if i in voting]  # in order of hash, so that ties fall evenly
     number = {i: k for k, i in enumerate(ids)}
     weights = np.zeros((len(names), -(-len(ids) // BLOCK) * BLOCK), np.float32)
-    term = np.searchsorted(names, postings["term"].to_numpy(np.int64).view(np.uint64))
-    example = np.array([number[i] for i in postings["doc"]], np.int64)
-    weights[term, example] = (1 + np.log(postings["n"].to_numpy(float))) * idf[term]
+    term = np.searchsorted(names, postings["term"].to_numpy().view(np.uint64))
+    example = np.array([number[i] for i in postings["doc"].to_pylist()], np.int64)
+    weights[term, example] = (1 + np.log(postings["n"].to_numpy().astype(float))) * idf[term]
     weights /= np.maximum(np.linalg.norm(weights, axis=0), 1e-9)
     without = [toxic for i, toxic in rows.items() if i not in number]
     return ExampleIndex(
         names, bases, idf, ids, np.array([rows[i] for i in ids] + [0] * (weights.shape[1] - len(ids)),
                                   np.float32),
-        weights, weights.reshape(len(names), -1, BLOCK).max(axis=2),
+        weights, weights.reshape(len(names), weights.shape[1] // BLOCK, BLOCK).max(axis=2),
         sum(without) / len(without) if without else 0.0)
 
 
