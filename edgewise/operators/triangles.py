@@ -176,8 +176,8 @@ def neighbor_triangles(edges: DataFrame, direction: str = "both") -> DataFrame:
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """Every path of two edge rows: ``src, via, dst``, returning paths kept.
 
-    There are sum(in_degree * out_degree) rows; adaptive execution splits
-    a hot ``via`` partition across tasks.
+    There are sum(in_degree * out_degree) rows.  Those of one ``via`` come from
+    few tasks: adaptive execution splits a partition by its input alone.
     """
     first = edges.select(F.col("src"), F.col("dst").alias("via"))
     second = edges.select(F.col("src").alias("via"), F.col("dst"))

@@ -63,6 +63,19 @@ def pagerank_job(edges: DataFrame, tol_digits: int = 8, output_dir: str | None =
     return _save(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
 
 
+def pagerank_report_job(edges: DataFrame, tol_digits: int = 20, output_dir: str | None = None,
+                        max_iter: int = 200) -> tuple[DataFrame, int]:
+    """PageRank that may end at the round limit: each rank with ``rounds`` and ``converged``.
+
+    For tolerances near or below double precision, where rounding decides
+    whether the last change ever falls below them.
+    """
+    run = pr.pagerank_iterate(edges, tol_digits=tol_digits, max_iter=max_iter)
+    ranks = run.ranks.select("id", "rank", F.lit(len(run.trace)).alias("rounds"),
+                             F.lit(run.converged).alias("converged"))
+    return _save(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
+
+
 def pagerank_one_round_job(edges: DataFrame,
                            output_dir: str | None = None) -> tuple[DataFrame, int]:
     """One round from all-ones ranks, saved sorted by rank descending."""

@@ -413,6 +413,12 @@ def pagerank_job_4_digits(spark, data_dir, output_base=None):
                              _output_dir(spark, output_base, "dynamicPageRank_4"))[0]
 
 
+def pagerank_job_20_digits(spark, data_dir, output_base=None):
+    """The PageRank job at its finest tolerance, saying whether it converged."""
+    return jobs.pagerank_report_job(trust_graph(spark, data_dir), 20,
+                                    _output_dir(spark, output_base, "dynamicPageRank_20"))[0]
+
+
 def triangle_job(spark, data_dir, output_base=None):
     """Triangle job: parse, list every triangle with its weight, save."""
     return jobs.triangle_job(trust_graph(spark, data_dir),

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from edgewise.session import log
+from edgewise.session import log, new_work_dir
 
 # White space as Java's \s defines it: space, tab, LF, VT, FF, CR.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -37,18 +37,23 @@ def classify_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     kept, so file names and line numbers travel with each line.
     """
     line = F.col(line_col)
-    fields = F.split(line, "\t", 3)
-    first, second = _id_field(fields, 0), _id_field(fields, 1)
-    src = F.when(first.rlike(SIGNED_DIGITS), first.try_cast("bigint"))
-    dst = F.when(second.rlike(SIGNED_DIGITS), second.try_cast("bigint"))
+
+    def ids(fields: Column) -> Column:
+        return F.struct(*(
+            F.when(field.rlike(SIGNED_DIGITS), field.try_cast("bigint")).alias(name)
+            for name, field in (("src", _id_field(fields, 0)), ("dst", _id_field(fields, 1)))))
+
+    # Exploding an array of one keeps Spark from copying the parsing into every later use.
+    parsed = lines.select("*", F.explode(F.transform(F.array(F.split(line, "\t", 3)), ids))
+                          .alias("_ids"))
+    both = F.col("_ids.src").isNotNull() & F.col("_ids.dst").isNotNull()
     kind = (F.when(line.startswith("#"), F.lit(COMMENT))
             .when(F.btrim(line, F.lit(WHITE_SPACE)) == "", F.lit(BLANK))
-            .when(src.isNotNull() & dst.isNotNull(), F.lit(EDGE))
-            .otherwise(F.lit(BAD)))
-    return (lines
-            .withColumn("kind", kind)
-            .withColumn("src", F.when(F.col("kind") == EDGE, src))
-            .withColumn("dst", F.when(F.col("kind") == EDGE, dst)))
+            .when(both, F.lit(EDGE)).otherwise(F.lit(BAD)))
+    return (parsed.withColumn("kind", kind)
+            .withColumn("src", F.when(F.col("kind") == EDGE, F.col("_ids.src")))
+            .withColumn("dst", F.when(F.col("kind") == EDGE, F.col("_ids.dst")))
+            .drop("_ids"))
 
 
 def parse_edge_lines(lines: DataFrame, line_col: str = "line",
@@ -110,24 +115,30 @@ def load_with_quarantine(lines: DataFrame, quarantine_path: str,
                          line_col: str = "line") -> tuple[DataFrame, dict]:
     """Divert bad lines to ``quarantine_path`` and return the edges.
 
-    The quarantine write is one pass over the lines that also counts every
-    kind of line, so the edge count is reported without a second scan.
-    Returns the lazy edge DataFrame and the counts.
+    The lines are parsed once: edges and bad lines go to a work folder, from
+    which the quarantine is written and the edges are read, and every kind of
+    line is counted on the way.  Returns the edges and the counts.
     """
+    spark = lines.sparkSession
     seen = Observation()
     kind = F.col("kind")
-    typed = classify_edge_lines(lines, line_col).observe(
+    path = new_work_dir(spark, "edge-lines")
+    (classify_edge_lines(lines, line_col).observe(
         seen,
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(kind == EDGE).alias("n_edges"),
         F.count_if(kind == BAD).alias("n_bad"))
-    (typed.where(kind == BAD).select(*lines.columns)
-     .write.mode("overwrite").parquet(quarantine_path))
+     .where(kind.isin(EDGE, BAD))
+     .withColumn(line_col, F.when(kind == BAD, F.col(line_col)))
+     .write.parquet(path))
     counts = dict(seen.get)
+    parsed = spark.read.parquet(path)
+    (parsed.where(kind == BAD).select(*lines.columns)
+     .write.mode("overwrite").parquet(quarantine_path))
     log.info("edge list: %d lines, %d edges, %d bad lines quarantined to %s",
              counts["n_lines"], counts["n_edges"], counts["n_bad"],
              quarantine_path)
-    return parse_edge_lines(lines, line_col, on_error="drop"), counts
+    return parsed.where(kind == EDGE).select("src", "dst"), counts
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from edgewise.plans import jobs
 
 
@@ -29,3 +31,17 @@ def test_pagerank_job_saves_sorted_by_rank(spark, graph, scratch):
         with open(os.path.join(scratch, "pr", part)) as fh:
             values += [float(line.split("\t")[1]) for line in fh if line.strip()]
     assert len(values) == 6 and values == sorted(values, reverse=True)
+
+
+def test_pagerank_report_says_whether_it_converged(graph):
+    report, n = jobs.pagerank_report_job(graph("chain"))
+    assert n == 3 and {(r.rounds, r.converged) for r in report.collect()} == {(4, True)}
+    with pytest.warns(RuntimeWarning, match="last change was"):
+        report, _ = jobs.pagerank_report_job(graph("multi"), max_iter=3)
+    assert {(r.rounds, r.converged) for r in report.collect()} == {(3, False)}
+
+
+def test_a_second_run_replaces_the_output(spark, graph, scratch):
+    jobs.triangle_job(graph("friends"), f"{scratch}/t")
+    jobs.triangle_job(graph("k3"), f"{scratch}/t")
+    assert [r.value for r in spark.read.text(f"{scratch}/t").collect()] == ["1\t2\t3\t8"]
