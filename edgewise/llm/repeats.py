@@ -249,9 +249,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts = docs.select(docs[id_col].alias("id"), F.xxhash64(docs[id_col], text).alias("doc"),
                         text.alias("text"))
     anchors = saved(_anchor_table(texts.select("doc", "text"), length), f"{work}/anchors")
-    several = (anchors.groupBy("seed").agg(F.count("*").alias("n"), F.min("around").alias("lo"),
-                                           F.max("around").alias("hi")).where("n > 1")
-               .select("seed", (F.col("lo") < F.col("hi")).alias("mixed")))
+    # Saved before the join, which can then split a seed that very many places have.
+    several = saved(anchors.groupBy("seed").agg(F.count("*").alias("n"), F.min("around").alias("lo"),
+                                                F.max("around").alias("hi")).where("n > 1")
+                    .select("seed", (F.col("lo") < F.col("hi")).alias("mixed")), f"{work}/seeds")
     anchors = saved(anchors.join(several, "seed"), f"{work}/several")
 
     kinds = saved(anchors.groupBy("seed", "around").agg(
