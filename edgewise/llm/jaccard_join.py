@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.arrow_text import flat_bytes, mix, shingle_sets, slices, words
 from edgewise.llm.frequency import bucket, bucket_counts
-from edgewise.llm.joins import connected_components, match_ids, saved
+from edgewise.llm.joins import connected_components, match_ids, saved, sized
 from edgewise.session import new_work_dir
 
 
@@ -106,7 +106,10 @@ def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, keys:
 
     sets = saved(wanted.select("text").mapInArrow(rebuild, "`set` bigint, shingles array<bigint>"),
                  f"{work}/sets")
-    both = (pairs.join(sets.toDF("a", "left"), "a").join(sets.toDF("b", "right"), "b")
+    left = sets.toDF("a", "left").join(sized(pairs), "a")
+    right = sets.toDF("b", "right").join(sized(saved(pairs.select("b").distinct(), f"{work}/b")),
+                                         "b", "left_semi")
+    both = (left.join(right, "b")
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     union = F.size("left") + F.size("right") - F.col("shared")
     return saved(both.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct(),
@@ -126,20 +129,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     work = new_work_dir(docs.sparkSession, "jaccard-join")
     measured = saved(measure_sets(docs, id_col, text_col, size, percent), f"{work}/measured")
-    keys = measured.where("`set` is not null").groupBy("set").agg(
-        F.min("id").alias("id"), F.max("group").alias("group"))
-    keys = saved(keys, f"{work}/keys")
-
-    groups = measured.where("`group` is not null").groupBy("group").agg(
-        F.max("n").alias("n"), F.first("prefix").alias("prefix"))
-    prefixes = groups.select("group", "n", F.posexplode("prefix").alias("place", "shingle"))
-    shared = prefixes.groupBy("shingle").count().where("count > 1").select("shingle")
-    members = prefixes.join(shared, "shingle").join(keys.select("group", "set"), "group")
-    several = (keys.groupBy("group").agg(F.count("*").alias("c")).where("c > 1")
-               .join(groups, "group")
-               .select("group", "n", F.lit(0).alias("place"), F.col("prefix")[0].alias("shingle"))
-               .join(keys.select("group", "set"), "group"))
-    members = saved(members.unionByName(several).distinct(), f"{work}/members")
+    keys = saved(measured.where("`set` is not null").groupBy("set").agg(
+        F.min("id").alias("id"), F.max("group").alias("group"), F.max("n").alias("n")),
+        f"{work}/keys")
+    members = keys.select("group", "set", "n")
+
+    prefixes = measured.select("group", F.posexplode("prefix").alias("place", "shingle"))
+    shared = saved(prefixes.groupBy("shingle").agg(
+        F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo < hi").select("shingle"),
+        f"{work}/shared")
+    several = saved(keys.groupBy("group").count().where("count > 1").select("group"),
+                    f"{work}/several")
+    within = measured.join(sized(several), "group").select(
+        "group", F.lit(0).alias("place"), F.col("prefix")[0].alias("shingle"))
+    members = saved(prefixes.join(shared, "shingle").select("group", "place", "shingle")
+                    .union(within).distinct().join(members, "group"), f"{work}/members")
 
     rank = F.struct("place", F.xxhash64("set"), "set", "n")
     hubs = members.groupBy("shingle").agg(F.min(rank).alias("hub")).select(
@@ -172,8 +176,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     labels = (measured.select("id", "n", "set")
               .join(sets, measured["set"] == sets["node"], "left")
               .withColumn("component", F.coalesce("component", "set")))
-    lowest = labels.where("component is not null").groupBy("component").agg(
-        F.min("id").alias("lowest"))
+    lowest = saved(labels.where("component is not null").groupBy("component").agg(
+        F.min("id").alias("lowest")), f"{work}/lowest")
     return labels.join(lowest, "component", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
         F.coalesce("lowest", "id").alias("component_id"))
