@@ -13,11 +13,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from edgewise.llm.arrow_text import NON_ALPHANUMERIC, flat_bytes, mix, slices, words
 from edgewise.llm.frequency import bucket, bucket_counts
@@ -87,29 +84,31 @@ def alike(one: str, other: str) -> float:
     return float(((a == b) & seen).sum() / max(seen.sum(), 1))
 
 
-@F.pandas_udf(DoubleType())
-def likeness(one: pd.Series, other: pd.Series) -> pd.Series:
-    """:func:`alike` for two columns of fingerprints."""
-    return pd.Series([alike(a, b) for a, b in zip(one, other)], dtype=float)
-
-
-def add_fingerprints(docs: DataFrame, shares: np.ndarray, columns: dict[str, str]) -> DataFrame:
+def add_fingerprints(docs: DataFrame, shares: np.ndarray, columns: dict[str, str],
+                     near: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """``docs`` with a fingerprint column for each text column, as ``columns`` names them.
 
-    The text columns go, all others stay.  Equal texts have equal fingerprints;
+    ``near`` adds columns that say how alike (:func:`alike`) two of the
+    fingerprints are.  The text columns go, all others stay.  Equal texts have equal fingerprints;
     null and empty texts have that of no terms; a text without a term in the
     band is hashed over all its terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(shares)
+    near = near or {}
     kept = [c for c in docs.columns if c not in columns]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, next(iter(columns))):
-                prints = [pa.array(fingerprints(part.column(c), shared.value), pa.string())
-                          for c in columns]
+                prints = {name: fingerprints(part.column(c), shared.value)
+                          for c, name in columns.items()}
+                likeness = [pa.array(map(alike, prints[a], prints[b]), pa.float64())
+                            for a, b in near.values()]
                 yield pa.RecordBatch.from_arrays(
-                    [*(part.column(c) for c in kept), *prints], [*kept, *columns.values()])
+                    [*(part.column(c) for c in kept),
+                     *(pa.array(x, pa.string()) for x in prints.values()), *likeness],
+                    [*kept, *prints, *near])
 
     schema = [f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in kept]
-    return docs.mapInArrow(task, ", ".join([*schema, *(f"`{c}` string" for c in columns.values())]))
+    schema += [f"`{c}` string" for c in columns.values()] + [f"`{c}` double" for c in near]
+    return docs.mapInArrow(task, ", ".join(schema))
