@@ -1,9 +1,9 @@
 """Quality rules from lines that many documents of one host share.
 
 Lines are normalised and hashed, and each hash is counted once per distinct
-document of its host.  Lines above the limit are boilerplate and do not count
-as text; a document left with too few of its words is rejected.  Rules on a
-document's own words and repetition come first.
+document of its host.  Lines in a large share of the host's documents are
+boilerplate and do not count as text; a document left with too few of its words
+is rejected.  Rules on a document's own words and repetition come first.
 """
 
 from __future__ import annotations
@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 
 from edgewise.llm.arrow_text import (flat_bytes, mix, prefix_hashes, slices, span_hashes,
                                      word_windows, words)
+from edgewise.llm.joins import saved, sized
 from edgewise.session import new_work_dir
 
 SYMBOLS = b"#*$%&|<>"
-#: A line in more distinct documents of one host than this is boilerplate.
-MAX_DOCUMENTS = 100
+#: A line in a larger share of one host's distinct documents than this is boilerplate,
+MAX_SHARE = 0.05
+#: unless it is in no more documents than this, which on a small host may be chance.
+MAX_DOCUMENTS = 5
 #: A document must keep at least this share of its words.
 MIN_KEPT = 0.5
 
@@ -109,15 +112,15 @@ def measure(texts: pa.Array) -> dict[str, pa.Array]:
 
 def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     host_col: str = "source", max_documents: int = MAX_DOCUMENTS,
-                    min_kept: float = MIN_KEPT) -> DataFrame:
+                    min_kept: float = MIN_KEPT, max_share: float = MAX_SHARE) -> DataFrame:
     """One row per document: its counts, ``removed_words``, ``base_failed`` and ``kept``.
 
     ``base_failed``: fewer than 10 words, or more than 20% of the words lie in
     five-word runs that occur twice or more in the text.  ``removed_words`` lie
-    in lines that more than ``max_documents`` distinct texts of the host have;
-    exact copies of a text count as one document.  A null text has no words and
-    fails; documents with a null host form one host; repeated rows are judged
-    each; other columns are not read.
+    in lines that more than ``max_documents`` distinct texts of the host have,
+    and more than ``max_share`` of them; exact copies of a text count as one
+    document.  A null text has no words and fails; documents with a null host
+    form one host; repeated rows are judged each; other columns are not read.
     """
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -132,15 +135,19 @@ def judge_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     source = docs.select(docs[id_col].alias("id"), docs[host_col].alias("host"),
                          docs[text_col].cast("string").alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in source.schema}
-    path = f"{new_work_dir(docs.sparkSession, 'line-quality')}/measured"
-    source.mapInArrow(task, f"`{id_col}` {kinds['id']}, host {kinds['host']}, text_hash bigint, "
-                      + ", ".join(f"{c} bigint" for c in counts)
-                      + ", lines array<struct<line: bigint, words: bigint>>").write.parquet(path)
-    measured = docs.sparkSession.read.parquet(path)
+    work = new_work_dir(docs.sparkSession, "line-quality")
+    measured = saved(source.mapInArrow(
+        task, f"`{id_col}` {kinds['id']}, host {kinds['host']}, text_hash bigint, "
+        + ", ".join(f"{c} bigint" for c in counts)
+        + ", lines array<struct<line: bigint, words: bigint>>"), f"{work}/measured")
 
     lines = (measured.select("host", "text_hash", F.explode("lines").alias("l"))
              .select("host", "text_hash", "l.line", "l.words").distinct())
+    hosts = saved(measured.select("host", "text_hash").distinct().groupBy(
+        F.col("host").alias("sized_host")).agg(F.count("*").alias("size")), f"{work}/hosts")
     common = (lines.groupBy("host", "line").count().where(F.col("count") > max_documents)
+              .join(sized(hosts), F.col("host").eqNullSafe(F.col("sized_host")))
+              .where(F.col("count") > max_share * F.col("size"))
               .select(F.col("host").alias("common_host"), F.col("line").alias("common_line")))
     removed = (lines.join(common, F.col("host").eqNullSafe(F.col("common_host"))
                           & (F.col("line") == F.col("common_line")))

@@ -42,6 +42,23 @@ def test_documents_made_of_shared_lines_are_rejected(make_docs):
     assert found[20] == found[21] == (True, 40)
 
 
+def test_verdicts_do_not_depend_on_the_size_of_the_corpus(make_docs):
+    """A line in a fifth of the documents goes, one in a fiftieth stays, at either size."""
+    often, seldom = invented_text(7, 40), invented_text(8, 40)
+
+    def verdicts(n):
+        lines = [often if k % 5 == 0 else seldom if k % 50 == 1 else invented_text(5000 + k, 40)
+                 for k in range(n)]
+        docs = make_docs([(k, f"{line}\n{invented_text(1000 + k, 15)}", "host")
+                          for k, line in enumerate(lines)])
+        return {r.doc_id: (r.kept, r.removed_words)
+                for r in line_quality.judge_documents(docs).collect()}
+
+    small, large = verdicts(100), verdicts(1000)
+    assert small == {k: (k % 5 > 0, 0 if k % 5 else 40) for k in range(100)}
+    assert large == {k: small[k % 100] for k in range(1000)}
+
+
 def test_license_phrases_and_statements(make_docs, odd_texts):
     texts = ["Under the MIT License. See CC-BY 4.0, or the mit\nlicense; MIT licenses differ.",
              "GNU General Public License, not the gnu public license",
