@@ -30,17 +30,32 @@ def _after_title(titles: tuple[str, ...]) -> str:
     return rf"(?=\p{{Lu}})(?<=[ ])(?<=(?<![\p{{L}}])(?:{'|'.join(titles)})\.?[ ]){_NAME}"
 
 
+#: What credentials are assigned to, in any case and with any prefix, as in ``"access_token": "``.
+_KEYWORD = r"(?i:password|passwd|secret|token|api[_-]?key|(?:access|secret)[_-]key)"
+#: A digit of a phone number, with what may separate it from the one before; an IP address is not
+#: taken for more digits.
+_DIGIT = r"(?:(?:[./-]|[ ](?!\d{1,3}(?:\.\d{1,3}){3})\(?|\(|\)[ ./-]?)?\d)"
+#: Numbers with a country code: of a fixed length in the North American and Russian plans, in France
+#: and in Spain; national French ones, in pairs; national German ones, after their area code.
+_PHONES = "|".join((
+    rf"(?:\+|\b00(?=[1-9]\d{{0,2}}[ ./-]))(?:[17]{_DIGIT}{{10}}|3[34](?:[ ]?\(0\))?{_DIGIT}{{9}}"
+    rf"|(?![17]|3[34])[2-9]\d{{1,2}}{_DIGIT}{{6,12}})",
+    r"\b0[1-9](?:[ .-]\d{2}){4}",
+    r"\b0[1-9]\d{1,2}[ /-]\d{6,8}"))
+
 #: How each kind of entity is written, the more specific kinds first.  Each pattern begins with
 #: what rules out most places at once.
 KINDS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "access_key": r"\bAKIA[0-9A-Z]{16}\b",
-    "credential": r"(?<=[=: \"'])(?<=[=:][ ]{0,2}[\"']{0,1})(?<=\b(?:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}"
-                  r"[\"']{0,1})[A-Za-z0-9+/_.~-]{8,}",
-    "card": r"(?=\d)(?<![\d-])\d{4}([ -]?)\d{4}\1\d{4}\1\d{4}(?![\d-])",
+    "credential": r"(?<=[=: \"'])(?<=[=:][ ]{0,2}[\"']{0,1})"
+                  rf"(?<={_KEYWORD}[\"']{{0,1}}[ ]{{0,2}}[=:][ ]{{0,2}}[\"']{{0,1}})"
+                  r"[A-Za-z0-9+/_.~-]{8,}",
+    "card": r"(?=\d)(?<![\d-])\d{4}([ -]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})(?![\d-])",
     "ip": r"(?=\d)(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "ssn": r"(?=\d)(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?=[+(\d])(?<![\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d)",
+    "phone": r"(?=[+(\d])(?<![\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)|\b\d{3})[ .-]?\d{3}[ .-]\d{4}"
+             rf"|{_PHONES})(?!\d)",
     "feminine_name": _after_title(FEMININE_TITLES),
     "masculine_name": _after_title(MASCULINE_TITLES),
 }
@@ -130,7 +145,7 @@ def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column
             .when(kind == "card", _card(entity, digest))
             .when(kind == "ip", octets)
             .when(kind.endswith("_name"), _name(entity, digest, kind == "feminine_name"))
-            .when((kind == "credential") & entity.rlike("^[0-9a-f]+$"),
+            .when((kind == "credential") & entity.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"),
                   _like(entity, digest, "abcdef"))
             .otherwise(_like(entity, digest)))
 
