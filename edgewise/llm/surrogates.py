@@ -64,11 +64,11 @@ PATTERN = "|".join(KINDS.values()).replace("([ -]?)", "(?<gap>[ -]?)").replace(r
 
 
 def may_be_private(text: Column) -> Column:
-    """Whether a text has a character or title that some kind of entity needs.
+    """Whether a text has a character, title or beginning that some kind of entity needs.
 
     Spares other texts the search for every pattern at every place.
     """
-    found = text.rlike("[0-9@=:]")
+    found = text.rlike("[0-9@=:]") | text.contains("AKIA")
     for title in (*MASCULINE_TITLES, *FEMININE_TITLES):
         found = found | text.contains(title)
     return found
