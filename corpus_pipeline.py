@@ -7,28 +7,51 @@ the next one's input.  All but the last return the columns of ``docs``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgewise.llm import bpe, jaccard_join, mixing, surrogates, toxicity
 from edgewise.llm.joins import match_ids, saved
 from edgewise.session import new_work_dir
 
 
+def with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``, which tells rows apart by id and text and is never null.
+
+    Rows are in order of their ids, those without one last.
+    """
+    return docs.withColumn("row", F.struct(
+        F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash")))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the nearest labelled examples do not mark as toxic."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    scores = toxicity.score_documents(docs, toxicity.fit(docs, labels))
-    rejected = saved(scores.where("predicted = 1").selectExpr("doc_id as id").distinct(),
+    index = toxicity.fit(docs, labels)
+    index = replace(index, ids=[None] * len(index.ids))  # which examples voted is not needed
+    rows = with_row(docs)
+    scores = toxicity.score_documents(rows, index, id_col="row")
+    rejected = saved(scores.where("predicted = 1").select(F.col("row").alias("id")).distinct(),
                      f"{new_work_dir(spark, 'pipeline')}/toxic")
-    return match_ids(docs, "doc_id", rejected, "left_anti")
+    return match_ids(rows, "row", rejected, "left_anti").drop("row")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of every group of near copies."""
-    found = jaccard_join.near_duplicates(docs, size=5, percent=80)
-    copies = saved(found.where("component_id <> doc_id").selectExpr("doc_id as id").distinct(),
-                   f"{new_work_dir(spark, 'pipeline')}/copies")
-    return match_ids(docs, "doc_id", copies, "left_anti")
+    """One row, that with the smallest id, of every group of near copies."""
+    work, rows = new_work_dir(spark, "pipeline"), with_row(docs)
+    found = saved(jaccard_join.near_duplicates(rows, id_col="row", size=5, percent=80),
+                  f"{work}/found")
+    copies = saved(found.where("component_id <> row").select(F.col("row").alias("id")).distinct(),
+                   f"{work}/copies")
+    kept = match_ids(rows, "row", copies, "left_anti")
+    repeated = saved(found.where("component_id = row and n_shingles > 0").groupBy(
+        F.col("row").alias("id")).count().where("count > 1").select("id"), f"{work}/repeated")
+    if not repeated.isEmpty():
+        kept = match_ids(kept, "row", repeated, "left_anti").union(
+            match_ids(kept, "row", repeated).dropDuplicates(["row"]))
+    return kept.drop("row")
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
