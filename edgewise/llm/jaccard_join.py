@@ -2,9 +2,10 @@
 
 The shingles of every document are put in one order, rare ones first.  Two sets
 that are alike enough must share one of the first few shingles, their prefixes.
-Documents with identical prefixes and set size form one group, so that only
-groups are joined and filtered by size and place of the shared shingle; what
-passes is expanded to its members, whose whole sets are compared.
+Documents with identical prefixes and set size form one group; shingles that
+only one group has are left out.  The others' groups are expanded to their
+members, pairs of which are filtered by size and place of the shared shingle;
+the whole sets of those that pass are compared.
 
 Sets that belong together are found in two steps, so that a large group of
 copies never costs all its pairs.  First every set is compared with the hub of
