@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgewise.llm import (bpe, jaccard_join, licenses, line_quality, mixing, repeats,
-                          surrogates, token_store, toxicity)
+                          surrogates, token_store, top_products, toxicity, whitening)
 from edgewise.session import new_work_dir
 
 
@@ -82,3 +82,14 @@ def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return left.select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=8)
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five embeddings with the largest inner products for every fiftieth id."""
+    rows = read_table(spark, data_dir, "embeddings")
+    return top_products.top_products(rows, rows.where("vec_id % 50 = 0"), k=5)
