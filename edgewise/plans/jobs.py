@@ -34,7 +34,7 @@ OUTPUT_FOLDERS = {
 }
 
 
-def _save(result: DataFrame, output_dir: str | None, job: str,
+def save_job(result: DataFrame, output_dir: str | None, job: str,
           sort_by: list | None = None) -> tuple[DataFrame, int]:
     """Save ``result`` as text (and typed Parquet) and return it with its count."""
     if output_dir is None:
@@ -53,14 +53,14 @@ def _save(result: DataFrame, output_dir: str | None, job: str,
 def adjacency_job(edges: DataFrame, direction: str = "both",
                   output_dir: str | None = None) -> tuple[DataFrame, int]:
     """The transform job: adjacency lists in ``in``, ``out`` or ``both`` mode."""
-    return _save(adj.adjacency(edges, direction), output_dir, f"adjacency {direction}")
+    return save_job(adj.adjacency(edges, direction), output_dir, f"adjacency {direction}")
 
 
 def pagerank_job(edges: DataFrame, tol_digits: int = 8, output_dir: str | None = None,
                  max_iter: int = 200) -> tuple[DataFrame, int]:
     """Converged PageRank, saved sorted by rank descending."""
     ranks = pr.pagerank(edges, tol_digits=tol_digits, max_iter=max_iter)
-    return _save(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
+    return save_job(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
 
 
 def pagerank_report_job(edges: DataFrame, tol_digits: int = 20, output_dir: str | None = None,
@@ -73,13 +73,13 @@ def pagerank_report_job(edges: DataFrame, tol_digits: int = 20, output_dir: str
     run = pr.pagerank_iterate(edges, tol_digits=tol_digits, max_iter=max_iter)
     ranks = run.ranks.select("id", "rank", F.lit(len(run.trace)).alias("rounds"),
                              F.lit(run.converged).alias("converged"))
-    return _save(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
+    return save_job(ranks, output_dir, "pagerank", sort_by=[F.desc("rank"), F.asc("id")])
 
 
 def pagerank_one_round_job(edges: DataFrame,
                            output_dir: str | None = None) -> tuple[DataFrame, int]:
     """One round from all-ones ranks, saved sorted by rank descending."""
-    return _save(pr.pagerank_step(edges), output_dir, "pagerank (one round)",
+    return save_job(pr.pagerank_step(edges), output_dir, "pagerank (one round)",
                  sort_by=[F.desc("rank"), F.asc("id")])
 
 
@@ -92,12 +92,12 @@ def recommendations_job(edges: DataFrame, n: int = 0, rule: str = "exactly_two",
     if not 0 <= n <= 50:
         raise ValueError("n must be in 0..50")
     recs = fr.recommend_friends(edges, n=n, rule=rule, nested=True)
-    return _save(recs, output_dir, "recommendations")
+    return save_job(recs, output_dir, "recommendations")
 
 
 def triangle_job(edges: DataFrame, output_dir: str | None = None) -> tuple[DataFrame, int]:
     """Every triangle with its weight; the count is of triangles."""
-    return _save(tri.triangles(edges), output_dir, "triangles")
+    return save_job(tri.triangles(edges), output_dir, "triangles")
 
 
 def run_jobs(edges: DataFrame, jobs: list[str] | None = None,

@@ -28,6 +28,7 @@ from edgewise.streaming import feed as st
 from edgewise.sources.sinks import write_edge_list
 from edgewise.plans import jobs
 from edgewise.plans import requests as rq
+from edgewise.plans import structure_jobs as sj
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -425,6 +426,30 @@ def triangle_job(spark, data_dir, output_base=None):
                              _output_dir(spark, output_base, "triangles"))[0]
 
 
+def components_job(spark, data_dir, output_base=None):
+    """Connectivity job: parse, find weak and strong components, save."""
+    return sj.components_job(trust_graph(spark, data_dir),
+                             _output_dir(spark, output_base, "components"))[0]
+
+
+def separation_job(spark, data_dir, output_base=None):
+    """Separation job: parse, estimate the pairs within each number of steps, save."""
+    return sj.separation_job(trust_graph(spark, data_dir),
+                             _output_dir(spark, output_base, "separation"))[0]
+
+
+def communities_job(spark, data_dir, output_base=None):
+    """Community job: parse, group closely linked accounts, save."""
+    return sj.communities_job(trust_graph(spark, data_dir),
+                              _output_dir(spark, output_base, "communities"))[0]
+
+
+def core_numbers_job(spark, data_dir, output_base=None):
+    """Core-number job: parse, find how deep each account lies, save."""
+    return sj.core_numbers_job(trust_graph(spark, data_dir),
+                               _output_dir(spark, output_base, "core_numbers"))[0]
+
+
 def all_jobs_run(spark, data_dir, output_base=None):
     """All four jobs over one loaded edge list; saves only with ``output_base``."""
     return jobs.run_jobs(trust_graph(spark, data_dir), output_base=output_base)

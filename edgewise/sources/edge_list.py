@@ -14,7 +14,7 @@ one narrow pass over the lines with no shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from edgewise.session import log, new_work_dir
@@ -141,43 +141,6 @@ def load_with_quarantine(lines: DataFrame, quarantine_path: str,
     return parsed.where(kind == EDGE).select("src", "dst"), counts
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``: ``file_name, line_no, line``.
-
-    Line numbers are recovered from each split's start offset and the row
-    order within the split, one window per file; a file is sorted within its
-    own task, so no file's lines pass through the driver.
-    """
-    raw = (spark.read.text(path)
-           .select(F.col("_metadata.file_path").alias("file_name"),
-                   F.col("_metadata.file_block_start").alias("block_start"),
-                   F.monotonically_increasing_id().alias("pos"),
-                   F.col("value").alias("line")))
-    order = Window.partitionBy("file_name").orderBy("block_start", "pos")
-    return raw.select("file_name",
-                      F.row_number().over(order).cast("long").alias("line_no"),
-                      "line")
-
-
-def read_edge_list(spark: SparkSession, path: str, min_partitions: int = 0,
-                   on_error: str = "fail") -> DataFrame:
-    """Read edge-list text files under ``path`` into ``src, dst``.
-
-    ``min_partitions`` > 0 spreads the edges over that many partitions, for
-    callers who size parallelism by hand; 0 keeps Spark's file splits.  ``on_error`` is as
-    in :func:`parse_edge_lines`; a failure names the file of the bad line.
-    """
-    if min_partitions < 0:
-        raise ValueError("min_partitions must be >= 0")
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("value").alias("line"))
-    edges = parse_edge_lines(lines, on_error=on_error)
-    if min_partitions:
-        edges = edges.repartition(min_partitions)
-    return edges
-
-
 # Definitional SQL (DuckDB) for the line rules, over a ``trust_lines`` view.
 _WS = "chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
 
@@ -225,3 +188,11 @@ SELECT file_name, count(*)::BIGINT AS n_lines,
        count(*) FILTER (WHERE kind = 'edge' AND src = dst)::BIGINT AS n_self_loops
 FROM classified GROUP BY file_name
 """)
+LOAD_FILES_SQL = with_trust_edges_cte("""
+SELECT file_name, count(*)::BIGINT AS n_lines, count(*) FILTER (WHERE kind = 'bad')::BIGINT AS n_bad,
+       min(line_no) FILTER (WHERE kind = 'bad') AS first_bad_line,
+       max(line_no) FILTER (WHERE kind = 'bad') AS last_bad_line,
+       CASE WHEN bool_or(kind = 'bad') THEN 0
+            ELSE count(*) FILTER (WHERE kind = 'edge') END::BIGINT AS n_edges
+FROM classified GROUP BY file_name
+""")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from edgewise.sources import edge_files
 from edgewise.sources import edge_list as el
 from edgewise.sources.sinks import write_edge_list, write_result
 
@@ -67,9 +68,9 @@ def test_text_round_trip(spark, graph, scratch):
     edges = graph("multi")
     assert write_edge_list(edges, f"{scratch}/graph") == 7
     write_edge_list(graph("basic"), f"{scratch}/graph")  # replaces the first write
-    back = el.read_edge_list(spark, f"{scratch}/graph")
+    back = edge_files.read_edge_list(spark, f"{scratch}/graph")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, graph("basic").collect()))
-    numbered = el.read_text_lines(spark, f"{scratch}/graph")
+    numbered = edge_files.read_text_lines(spark, f"{scratch}/graph")
     assert numbered.where("line_no = 1").count() == numbered.select("file_name").distinct().count()
 
 
