@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions.blocks import join_in_blocks
 from edgewise.sources.follow_feed import with_edges_cte
 
 DIRECTIONS = ("in", "out", "both")
@@ -158,7 +159,7 @@ def lower_degree_pairs(edges: DataFrame, direction: str = "both") -> DataFrame:
                .select("id", "neighbor"))
     left = earlier.select("id", F.col("neighbor").alias("a"))
     right = earlier.select("id", F.col("neighbor").alias("b"))
-    return left.join(right, "id").where(F.col("a") < F.col("b"))
+    return join_in_blocks(left, right, "id").where(F.col("a") < F.col("b"))
 
 
 def probe_connections(edges: DataFrame, probes: DataFrame) -> DataFrame:
@@ -170,10 +171,12 @@ def probe_connections(edges: DataFrame, probes: DataFrame) -> DataFrame:
     probe side streams through the join, so a pair asked many times costs
     no more memory than one asked once.
     """
-    pairs = pair_counts(edges)
     asked = probes.select(
         "probe_id", "id", "target",
         F.least("id", "target").alias("u"), F.greatest("id", "target").alias("v"))
+    wanted = asked.select("u", "v").distinct()
+    between = edges.withColumn("u", F.least("src", "dst")).withColumn("v", F.greatest("src", "dst"))
+    pairs = pair_counts(between.join(wanted, ["u", "v"], "left_semi").select("src", "dst"))
     joined = asked.join(pairs, ["u", "v"], "left")
     id_is_u = F.col("id") == F.col("u")
     forward = F.when(id_is_u, F.col("n_uv")).otherwise(F.col("n_vu"))

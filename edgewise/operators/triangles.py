@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edgewise.functions.blocks import join_in_blocks
 from edgewise.functions.selection import discrete_quantile
 from edgewise.operators.graph import link_degrees, links, vertices
 from edgewise.sources.follow_feed import FOLLOW_EDGES_SQL, with_edges_cte
@@ -176,12 +177,11 @@ def neighbor_triangles(edges: DataFrame, direction: str = "both") -> DataFrame:
 def two_hop_paths(edges: DataFrame) -> DataFrame:
     """Every path of two edge rows: ``src, via, dst``, returning paths kept.
 
-    There are sum(in_degree * out_degree) rows.  Those of one ``via`` come from
-    few tasks: adaptive execution splits a partition by its input alone.
+    There are sum(in_degree * out_degree) rows.
     """
     first = edges.select(F.col("src"), F.col("dst").alias("via"))
     second = edges.select(F.col("src").alias("via"), F.col("dst"))
-    return first.join(second, "via").select("src", "via", "dst")
+    return join_in_blocks(first, second, "via").select("src", "via", "dst")
 
 
 def prefix_triangle_count(edges: DataFrame, order_col: str = "event_id",

@@ -4,6 +4,9 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+from pyspark.sql import functions as F
+
+from edgewise.functions.blocks import join_in_blocks
 from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
 from edgewise.operators import triangles as tri
@@ -56,3 +59,26 @@ def test_hub_recommendations(spark):
         better = [c for (u, c), m in want.items()
                   if u == r.id and (len(m), -c) > (r.n_mutual, -r.candidate)]
         assert len(better) == r.position - 1
+
+
+def test_a_hub_is_joined_in_blocks_of_bounded_size(spark):
+    """One key with 900 rows on each side: all pairs, once each, and no task with most of them."""
+    left = spark.createDataFrame([(k % 3 if k > 900 else 0, k) for k in range(1000)] + [(1, 1)] * 5,
+                                 "key int, a int")
+    right = spark.createDataFrame([(0, k) for k in range(900)] + [(1, k) for k in range(7)], "key int, b int")
+    joined = join_in_blocks(left, right, "key", block_rows=50)
+    plain = left.join(right, "key")
+    assert joined.columns == plain.columns
+    assert joined.count() == plain.count() and joined.exceptAll(plain).isEmpty()
+    # Tables this small would be broadcast, or their partitions merged into one.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        tasks = joined.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert max(r["count"] for r in tasks) < plain.count() / 4
