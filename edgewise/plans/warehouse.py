@@ -11,6 +11,8 @@ work folder.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from edgewise.operators import adjacency as adj
 from edgewise.operators import approx as ap
 from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
+from edgewise.operators import history as hs
 from edgewise.operators import pagerank as pr
 from edgewise.operators import summaries as sm
 from edgewise.operators import triangles as tri
@@ -277,6 +280,22 @@ def prefix_triangle_count(spark, data_dir):
     return tri.prefix_triangle_count(events.select("event_id", "src", "dst"))
 
 
+# --- the graph over time ---------------------------------------------------------
+
+#: Suggestions are tested against the friendships formed from this moment on.
+BACKTEST_CUT = datetime(2026, 4, 1, tzinfo=timezone.utc)
+
+
+def prefix_triangle_count_by_received(spark, data_dir):
+    """Edges and triangles at the end of each day, by the server's and the client's clock."""
+    return hs.triangle_growth(read_table(spark, data_dir, "follow_events"))
+
+
+def recommendation_backtest(spark, data_dir):
+    """Suggestions from the first months, counted against later friendships."""
+    return hs.recommendation_backtest(read_table(spark, data_dir, "follow_events"), BACKTEST_CUT)
+
+
 # --- PageRank ------------------------------------------------------------------
 
 def rank_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
