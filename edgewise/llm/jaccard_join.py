@@ -4,8 +4,10 @@ The shingles of every document are put in one order, rare ones first.  Two sets
 that are alike enough must share one of the first few shingles, their prefixes.
 Documents with identical prefixes and set size form one group; shingles that
 only one group has are left out.  The others' groups are expanded to their
-members, pairs of which are filtered by size and place of the shared shingle;
-the whole sets of those that pass are compared.
+members, pairs of which are filtered by size and place of the shared shingle.
+Those that pass are compared by a small bitmap of each set, which proves for most
+of them that too many shingles differ; only the whole sets of the rest are moved
+and compared.
 
 Sets that belong together are found in two steps, so that a large group of
 copies never costs all its pairs.  First every set is compared with the hub of
@@ -40,12 +42,41 @@ def _set_hash(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(with_place).sum(dtype=np.uint64)])).view(np.int64)[0])
 
 
+def _bitmap(shingles: np.ndarray) -> np.ndarray:
+    """A set's hashes as bits: two to four for each shingle, a power of two in all."""
+    size = max(64, 2 << int(len(shingles) - 1).bit_length())
+    bits = np.zeros(size, np.uint8)
+    bits[(shingles & np.uint64(size - 1)).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").view(np.int64)
+
+
+def _bits_allow(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` may be alike enough, by their bitmaps.
+
+    Every bit that one set has and the other lacks stands for at least one
+    shingle that the other lacks.  A longer bitmap is folded to the shorter one.
+    """
+    def folded(own: str, other: str) -> Column:
+        bits, half = F.col(f"{own}.bits"), F.size(f"{other}.bits")
+        return F.when(F.size(bits) > half, F.zip_with(
+            F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseOR(y))
+        ).otherwise(bits)
+
+    def at_most_shared(own: str, other: str) -> Column:
+        missing = F.zip_with(folded(own, other), folded(other, own),
+                             lambda x, y: F.bit_count(x.bitwiseAND(F.bitwise_not(y))))
+        return F.col(f"{own}.n") - F.aggregate(missing, F.lit(0), lambda total, n: total + n)
+
+    shared = F.least(at_most_shared("a", "b"), at_most_shared("b", "a"))
+    return (100 + percent) * shared >= percent * (F.col("a.n") + F.col("b.n"))
+
+
 def measure_sets(docs: DataFrame, id_col: str, text_col: str, size: int,
                  percent: int) -> DataFrame:
-    """``id``, ``n`` (set size), ``set``, ``group`` and ``prefix`` of every document.
+    """``id``, ``n`` (set size), ``set``, ``group``, ``prefix`` and ``bits`` of every document.
 
     ``set`` names the shingle set, ``group`` its prefix and size; both are null
-    for a document without words.
+    for a document without words.  ``bits`` is the set's bitmap.
     """
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
     counts = docs.sparkSession.sparkContext.broadcast(bucket_counts(
@@ -58,21 +89,23 @@ def measure_sets(docs: DataFrame, id_col: str, text_col: str, size: int,
                 for shingles in _sets(part.column("text"), size):
                     n = len(shingles)
                     if n == 0:
-                        rows.append((0, None, None, np.zeros(0, np.int64)))
+                        rows.append((0, None, None, np.zeros(0, np.int64), np.zeros(0, np.int64)))
                         continue
                     order = np.lexsort((shingles, counts.value[bucket(shingles)]))
                     prefix = shingles[order[:n - -(-percent * n // 100) + 1]]
                     group = _set_hash(np.append(prefix, np.uint64(n)))
-                    rows.append((n, _set_hash(shingles), group, prefix.view(np.int64)))
-                n, whole, group, prefix = zip(*rows)
+                    rows.append((n, _set_hash(shingles), group, prefix.view(np.int64), _bitmap(shingles)))
+                n, whole, group, prefix, bits = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n, pa.int64()), pa.array(whole, pa.int64()),
-                     pa.array(group, pa.int64()), pa.array(prefix, pa.list_(pa.int64()))],
-                    ["id", "n", "set", "group", "prefix"])
+                     pa.array(group, pa.int64()), pa.array(prefix, pa.list_(pa.int64())),
+                     pa.array(bits, pa.list_(pa.int64()))],
+                    ["id", "n", "set", "group", "prefix", "bits"])
 
     id_type = source.schema["id"].dataType.simpleString()
     return source.mapInArrow(
-        measure, f"id {id_type}, n bigint, `set` bigint, `group` bigint, prefix array<bigint>")
+        measure, f"id {id_type}, n bigint, `set` bigint, `group` bigint, prefix array<bigint>, "
+                 "bits array<bigint>")
 
 
 def _may_link(a: str, b: str, percent: int) -> Column:
@@ -87,12 +120,25 @@ def _may_link(a: str, b: str, percent: int) -> Column:
             & ((100 + percent) * left >= percent * (n_a + n_b)))
 
 
-def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, keys: DataFrame,
-            size: int, percent: int, work: str) -> DataFrame:
+def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, measured: DataFrame,
+            keys: DataFrame, size: int, percent: int, work: str) -> DataFrame:
     """The pairs ``a``, ``b`` of set names whose whole sets are alike enough."""
-    pairs = saved(pairs.distinct(), f"{work}/pairs")
-    named = pairs.select(F.col("a").alias("set")).union(pairs.select("b")).distinct()
-    ids = saved(named.join(keys, "set").select("id"), f"{work}/ids")
+    def owners(found: DataFrame) -> DataFrame:
+        """One document, ``key``, of every set in the pairs."""
+        named = found.select(F.col("a").alias("set")).union(found.select("b")).distinct()
+        return named.join(keys.select("set", F.col("id").alias("key")), "set")
+
+    pairs = saved(pairs.distinct(), f"{work}/candidates")
+    maps = measured.join(sized(saved(owners(pairs).withColumnRenamed("set", "owned"), f"{work}/owners")),
+                         (F.col("id") == F.col("key")) & (F.col("set") == F.col("owned")))
+    maps = saved(maps.select("set", "n", "bits").dropDuplicates(["set"]), f"{work}/bitmaps")
+    left, right = (maps.select(F.col("set").alias(name), F.struct("n", "bits").alias(f"{name}_map"))
+                   for name in ("a", "b"))
+    pairs = saved(pairs.join(left, "a").join(right, "b").select(
+        F.struct(F.col("a").alias("set"), "a_map.*").alias("a"),
+        F.struct(F.col("b").alias("set"), "b_map.*").alias("b")).where(_bits_allow(percent))
+        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")), f"{work}/pairs")
+    ids = saved(owners(pairs).select(F.col("key").alias("id")), f"{work}/ids")
     wanted = match_ids(docs.select(docs[id_col].alias("key"),
                                    docs[text_col].cast("string").alias("text")), "key", ids)
 
@@ -113,7 +159,8 @@ def _verify(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, keys:
     both = (left.join(right, "b")
             .withColumn("shared", F.size(F.array_intersect("left", "right"))))
     union = F.size("left") + F.size("right") - F.col("shared")
-    return saved(both.where(100 * F.col("shared") >= percent * union).select("a", "b").distinct(),
+    # Without a step after the join, Spark can split a set that many others are compared with.
+    return saved(both.where(100 * F.col("shared") >= percent * union).select("a", "b"),
                  f"{work}/links")
 
 
@@ -152,7 +199,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     near_hub = (members.alias("a").join(hubs.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
                 .where((F.col("a.set") != F.col("b.set")) & _may_link("a", "b", percent))
                 .select(F.col("a.set").alias("a"), F.col("b.set").alias("b")))
-    check = (docs, id_col, text_col, keys, size, percent)
+    check = (docs, id_col, text_col, measured, keys, size, percent)
     links = _verify(near_hub, *check, f"{work}/hubs")
 
     found = connected_components(links)
