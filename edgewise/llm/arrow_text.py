@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 
 #: Bytes that separate words: space and tab to carriage return.
 SPACES = bytes([0x20, *range(0x09, 0x0E)])
