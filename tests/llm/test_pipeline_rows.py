@@ -17,10 +17,11 @@ def test_one_row_of_each_group_of_copies_stays(spark, make_docs):
                                     (3, "")], key=str)
 
 
-def test_toxic_rows_go_by_their_own_text(spark, make_docs, scratch):
-    """The word that marks toxic texts is made up for the test."""
+def test_toxic_rows_go_by_their_text_or_label(spark, make_docs, scratch):
+    """The word that marks toxic texts is made up for the test; one labelled text lacks it."""
     clean = [(k, invented_text(k, 30), "web") for k in range(100, 200)]
     toxic = [(k, invented_text(k, 30) + " zzquorv" * 4, "web") for k in range(200, 240)]
+    toxic.append((500, invented_text(500, 30), "web"))
     spark.createDataFrame([(k, int(k >= 200)) for k, _, _ in clean + toxic],
                           "doc_id bigint, toxic int").write.parquet(f"{scratch}/labels.parquet")
     odd = [(None, toxic[0][1], "web"), (None, clean[0][1], "web"), (1, toxic[1][1], "web"),
