@@ -27,15 +27,19 @@ def with_row(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the nearest labelled examples do not mark as toxic."""
+    """Documents that neither their own label nor the nearest labelled examples mark as toxic."""
+    work = new_work_dir(spark, "pipeline")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     index = toxicity.fit(docs, labels)
     index = replace(index, ids=[None] * len(index.ids))  # which examples voted is not needed
     rows = with_row(docs)
     scores = toxicity.score_documents(rows, index, id_col="row")
     rejected = saved(scores.where("predicted = 1").select(F.col("row").alias("id")).distinct(),
-                     f"{new_work_dir(spark, 'pipeline')}/toxic")
-    return match_ids(rows, "row", rejected, "left_anti").drop("row")
+                     f"{work}/toxic")
+    labelled = saved(labels.where("toxic = 1").select(F.col("doc_id").alias("id")).distinct(),
+                     f"{work}/labelled")
+    kept = match_ids(rows, "row", rejected, "left_anti").drop("row")
+    return match_ids(kept, "doc_id", labelled, "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
