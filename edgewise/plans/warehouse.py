@@ -22,12 +22,14 @@ from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
 from edgewise.operators import history as hs
 from edgewise.operators import pagerank as pr
+from edgewise.operators import personal_pagerank as pp
 from edgewise.operators import summaries as sm
 from edgewise.operators import triangles as tri
 from edgewise.session import new_work_dir
 from edgewise.sources import edge_list as el
 from edgewise.sources import follow_feed as ff
 from edgewise.streaming import feed as st
+from edgewise.streaming import triangle_feed as tf
 from edgewise.sources.sinks import write_edge_list
 from edgewise.plans import jobs
 from edgewise.plans import requests as rq
@@ -344,6 +346,12 @@ def pagerank_resume(spark, data_dir, state_dir=None):
                        state_dir=state_dir)
 
 
+def personal_pagerank(spark, data_dir):
+    """Who matters most to each account that link probes ask about."""
+    return pp.personal_pagerank(follow_graph(spark, data_dir),
+                                read_table(spark, data_dir, "pair_probes").select("id"))
+
+
 # --- summaries -----------------------------------------------------------------
 
 def degree_histogram(spark, data_dir):
@@ -569,3 +577,12 @@ def stream_new_friendships(spark, data_dir, work_dir=None):
     st.run_to_end([st.new_friendships_stream(events, f"{work}/friendships",
                                              f"{work}/checkpoints/friendships")])
     return spark.read.schema(st.FRIENDSHIP_SCHEMA).parquet(f"{work}/friendships/batch_id=*")
+
+
+def stream_triangle_counts(spark, data_dir, work_dir=None):
+    """Stream the feed and keep the triangles through every account counted."""
+    work = work_dir or new_work_dir(spark, "stream_triangle_counts")
+    events = st.read_follow_stream(spark, _feed_files(data_dir))
+    st.run_to_end([tf.triangle_counts_stream(events, f"{work}/triangles",
+                                             f"{work}/checkpoints/triangles")])
+    return tf.triangle_counts_table(spark, f"{work}/triangles")
