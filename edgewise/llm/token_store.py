@@ -119,6 +119,14 @@ def write_tokens(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: s
      .write.parquet(path))
 
 
+def _ids_before(shards: DataFrame) -> DataFrame:
+    """``part, before``: the ids of all earlier parts.  One row per task that wrote the file,
+    so it is small enough to broadcast at any size."""
+    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return shards.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
+        "part", F.coalesce(F.sum("total").over(in_order), F.lit(0)).alias("before"))
+
+
 def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """The documents of a token file.
 
@@ -146,9 +154,37 @@ def read_tokens(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataF
 
     stored = shards.select("ids", "part", "start", "sizes", "levels").mapInArrow(
         unpack, f"`{id_col}` {id_type}, part int, start bigint, ids binary")
-    in_order = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per task that wrote the file, so the broadcast is small at any size.
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("total")).select(
-        "part", F.coalesce(F.sum("total").over(in_order), F.lit(0)).alias("before"))
-    return stored.join(F.broadcast(parts), "part").select(
+    return stored.join(F.broadcast(_ids_before(shards)), "part").select(
         id_col, (F.col("before") + F.col("start")).alias("start"), "ids")
+
+
+def read_tokens_at(spark: SparkSession, path: str, positions: DataFrame) -> DataFrame:
+    """``position, token`` for single places of a token file, counted from 0 over the whole file.
+
+    Only shards that hold one of ``positions(position)`` have their ids read, and
+    of those a few bytes for each place.  Places outside the file, null ones and
+    repeated ones add no rows.
+    """
+    shards = spark.read.parquet(path)
+    placed = shards.select("part", "start", "n_tokens").join(
+        F.broadcast(_ids_before(shards)), "part").withColumn("first", F.col("before") + F.col("start"))
+    # Shards and places meet by stretches of the file, each of which few shards touch.
+    stretches = placed.where("n_tokens > 0").withColumn("stretch", F.explode(F.expr(
+        f"sequence(first div {SHARD_TOKENS}, (first + n_tokens - 1) div {SHARD_TOKENS})")))
+    wanted = positions.select(F.col("position").cast("bigint")).distinct().withColumn(
+        "stretch", F.expr(f"position div {SHARD_TOKENS}"))
+    asked = (wanted.join(stretches, "stretch")
+             .where("position >= first and position < first + n_tokens")
+             .groupBy("part", "start", "first").agg(F.collect_list("position").alias("positions")))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                first, places, levels = (batch.column(c)[k].as_py() for c in ("first", "positions", "levels"))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(places, pa.int64()),
+                    pa.array([token_at(levels, p - first) for p in places], pa.int64()),
+                ], ["position", "token"])
+
+    return shards.select("part", "start", "levels").join(asked, ["part", "start"]).select(
+        "first", "positions", "levels").mapInArrow(look_up, "position bigint, token bigint")

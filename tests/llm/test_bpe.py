@@ -62,3 +62,17 @@ def test_any_token_is_read_alone(high):
     levels = token_store.pack_ids(ids)
     assert np.array_equal(token_store.unpack_ids(levels), ids)
     assert [token_store.token_at(levels, k) for k in range(len(ids))] == ids.tolist()
+
+
+def test_places_of_a_token_file(spark, make_docs, scratch, monkeypatch):
+    """Each shard spans many stretches here; places outside the file have no token."""
+    monkeypatch.setattr(token_store, "SHARD_TOKENS", 50)
+    texts = [f"word {k} of the made-up text " * (1 + k % 5) for k in range(30)] + ["long " * 400, "", None]
+    token_store.write_tokens(make_docs(texts), f"{scratch}/tokens")
+    ids = np.concatenate([np.frombuffer(r.ids, "<u4") for r in sorted(
+        token_store.read_tokens(spark, f"{scratch}/tokens").collect(), key=lambda r: r.start)])
+    places = [*range(0, len(ids), 3), len(ids) - 1, 3, None, -1, len(ids), 10**12]
+    asked = spark.createDataFrame([(p,) for p in places], "position bigint")
+    found = sorted(map(tuple, token_store.read_tokens_at(spark, f"{scratch}/tokens", asked).collect()))
+    want = sorted({p for p in places if p is not None and 0 <= p < len(ids)})
+    assert found == [(p, int(ids[p])) for p in want]
