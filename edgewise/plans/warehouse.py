@@ -16,16 +16,19 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edgewise.functions.steps import Steps
 from edgewise.operators import adjacency as adj
 from edgewise.operators import approx as ap
 from edgewise.operators import friends as fr
 from edgewise.operators import graph as g
 from edgewise.operators import history as hs
 from edgewise.operators import pagerank as pr
+from edgewise.operators import paths
 from edgewise.operators import personal_pagerank as pp
+from edgewise.operators import prediction
 from edgewise.operators import summaries as sm
 from edgewise.operators import triangles as tri
-from edgewise.session import new_work_dir
+from edgewise.session import log, new_work_dir
 from edgewise.sources import edge_list as el
 from edgewise.sources import follow_feed as ff
 from edgewise.streaming import feed as st
@@ -133,6 +136,12 @@ def probe_connections(spark, data_dir):
                                read_table(spark, data_dir, "pair_probes"))
 
 
+def probe_paths(spark, data_dir):
+    """How each probed account is connected to its target: one shortest path of follows."""
+    return paths.probe_paths(follow_links(spark, data_dir),
+                             read_table(spark, data_dir, "pair_probes"))
+
+
 # --- adjacency -----------------------------------------------------------------
 
 def adjacency_in(spark, data_dir):
@@ -298,6 +307,18 @@ def recommendation_backtest(spark, data_dir):
     return hs.recommendation_backtest(read_table(spark, data_dir, "follow_events"), BACKTEST_CUT)
 
 
+def friendship_prediction(spark, data_dir):
+    """How likely each open suggestion is to come true, learnt from earlier ones.
+
+    The quality reached on the friendships formed since is logged.
+    """
+    events = read_table(spark, data_dir, "follow_events")
+    scored = Steps(spark, "scores").save(prediction.predict_friendships(events, BACKTEST_CUT))
+    log.info("quality of friendship scores (area under the ROC curve): %s",
+             prediction.ranking_quality(scored, events, BACKTEST_CUT))
+    return scored
+
+
 # --- PageRank ------------------------------------------------------------------
 
 def rank_seeds(spark: SparkSession, data_dir: str) -> DataFrame:
