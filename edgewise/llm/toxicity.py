@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgewise.llm.arrow_text import (NON_ALPHANUMERIC, flat_bytes, mix, prefix_hashes, slices,
-                                     span_hashes, word_windows, words)
+from edgewise.llm.arrow_text import (NON_ALPHANUMERIC, flat_bytes, mix, prefix_hashes, shingle_sets,
+                                     slices, span_hashes, words)
 from edgewise.llm.joins import match_ids, saved
 from edgewise.session import new_work_dir
 
@@ -36,6 +36,9 @@ BLOCK = 64
 PRIOR_WEIGHT = 0.25
 #: Bytes of a word's beginning that make a term.
 PREFIXES = (4, 5, 7)
+#: Hashes kept of an example to tell near copies, which are this similar at least.
+SKETCH = 256
+NEAR_COPY = 0.8
 #: A term that occurs this often in a text also counts as a repeated term.
 REPEATED = 3
 CUTOFF = 0.7
@@ -79,13 +82,47 @@ def _terms(texts: pa.Array, among: np.ndarray | None = None) -> dict[str, np.nda
             "n": np.concatenate([count, count[again]])[order]}
 
 
-def _families(texts: pa.Array) -> np.ndarray:
-    """The smallest hash of five consecutive words: near copies mostly have it in common."""
-    w = words(*flat_bytes(texts))
-    index, hashes = word_windows(w, 5)
-    cuts = np.searchsorted(index, w.first)
-    return np.array([hashes[a:b].min() if a < b else w.hashes[k:m].sum(dtype=np.uint64)
-                     for a, b, k, m in zip(cuts, cuts[1:], w.first, w.first[1:])], np.uint64)
+def _sketches(texts: pa.Array) -> list[np.ndarray]:
+    """The smallest hashes of each text's distinct runs of five words, at most ``SKETCH``."""
+    return [shingles[:SKETCH] for shingles in shingle_sets(words(*flat_bytes(texts)), 5)]
+
+
+def _likeness(a: np.ndarray, b: np.ndarray) -> float:
+    """The estimated Jaccard similarity of two texts by their sketches."""
+    if len(a) == 0 or len(b) == 0:
+        return float(len(a) == len(b))
+    both = np.union1d(a, b)[:SKETCH]
+    return np.isin(both, a, assume_unique=True)[np.isin(both, b, assume_unique=True)].sum() / len(both)
+
+
+def _without_near_copies(ids: list, sketches: dict) -> list:
+    """``ids`` in order, without those alike to an earlier one with the same smallest hash."""
+    kept, families = [], {}
+    for i in ids:
+        family = families.setdefault(int(sketches[i][0]) if len(sketches[i]) else None, [])
+        if not any(_likeness(sketches[i], other) >= NEAR_COPY for other in family):
+            family.append(sketches[i])
+            kept.append(i)
+    return kept
+
+
+def _document_counts(docs: DataFrame, text_col: str, names: np.ndarray,
+                     bases: np.ndarray) -> tuple[np.ndarray, int]:
+    """In how many of all documents each of the sorted terms occurs, and how many there are."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(len(names) + 1, np.int64)
+        for batch in batches:
+            counts[-1] += batch.num_rows
+            for part in slices(batch):
+                place, known = _find(names, _terms(part.column("text"), bases)["term"])
+                counts += np.bincount(place[known], minlength=len(counts))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(counts))), pa.array(counts)], ["term", "n"])
+
+    total = (docs.select(docs[text_col].cast("string").alias("text")).mapInArrow(count, "term bigint, n bigint")
+             .groupBy("term").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(len(names) + 1, np.int64)
+    counts[total["term"].to_numpy()] = total["n"].to_numpy()
+    return counts[:-1], int(counts[-1])
 
 
 @dataclass
@@ -141,12 +178,14 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """Index up to ``MAX_EXAMPLES`` labelled documents (rows with a null label are left out).
 
     Of near copies one is an example; else their common words would look toxic.
+    How rare a term is counts over all of ``docs``.
     """
     rows = labels.where(F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("toxic"))
     rows = rows.dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(MAX_EXAMPLES)
     rows = {r["id"]: r["toxic"] for r in rows.collect()}
     spark = docs.sparkSession
+    work = new_work_dir(spark, "toxicity")
     id_type = labels.select(F.col(id_col).alias("id")).schema
 
     def table(ids: dict) -> DataFrame:
@@ -159,20 +198,26 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                found, families = _terms(part.column("text")), _families(part.column("text"))
+                found = _terms(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc").take(pa.array(found["text"])),
-                     pa.array(families[found["text"]].view(np.int64)),
                      pa.array(found["base"].view(np.int64)), pa.array(found["term"].view(np.int64)),
-                     pa.array(found["n"])], ["doc", "family", "base", "term", "n"])
+                     pa.array(found["n"])], ["doc", "base", "term", "n"])
+
+    def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc"), pa.array([s.tobytes() for s in _sketches(part.column("text"))],
+                                                  pa.binary())], ["doc", "sketch"])
 
     kind = examples.schema["doc"].dataType.simpleString()
-    found = saved(examples.mapInArrow(
-        terms, f"doc {kind}, family bigint, base bigint, term bigint, n bigint"),
-        f"{new_work_dir(spark, 'toxicity')}/terms")
-    family = {r["doc"]: r["family"] for r in found.select("doc", "family").distinct().collect()}
-    first = {family[i]: i for i in reversed(rows) if i in family}
-    rows = {i: toxic for i, toxic in rows.items() if first.get(family.get(i), i) == i}
+    examples = saved(examples, f"{work}/examples")
+    found = saved(examples.mapInArrow(terms, f"doc {kind}, base bigint, term bigint, n bigint"),
+                  f"{work}/terms")
+    sketch = {r["doc"]: np.frombuffer(r["sketch"], np.uint64) for r in examples.mapInArrow(
+        sketches, f"doc {kind}, sketch binary").dropDuplicates(["doc"]).collect()}
+    rows = {i: rows[i] for i in _without_near_copies([i for i in rows if i in sketch], sketch)}
     found = (found.groupBy("doc", "base", "term").agg(F.max("n").alias("n"))
              .join(F.broadcast(table(rows)), F.col("doc") == F.col("id")).drop("id"))
     positive = sum(rows.values())
@@ -184,16 +229,15 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     vocabulary = (found.groupBy("base", "term")
                   .agg(F.count("*").alias("df"), F.sum("toxic").alias("hits"))
                   .where((F.col("hits") >= max(3, MIN_SHARE * positive)) & (share < 1)).where(deviation >= MIN_DEVIATION)
-                  .orderBy(deviation.desc(), "term").limit(MAX_TERMS).select("term", "df", "base"))
+                  .orderBy(deviation.desc(), "term").limit(MAX_TERMS).select("term", "base"))
     vocabulary = [tuple(r) for r in vocabulary.collect()]
-    known = spark.createDataFrame([(t,) for t, _, _ in vocabulary], "term bigint")
+    known = spark.createDataFrame([(t,) for t, _ in vocabulary], "term bigint")
     postings = found.join(F.broadcast(known), "term").select("doc", "term", "n").toArrow()
 
-    names = np.array([t for t, _, _ in vocabulary], np.int64).view(np.uint64)
-    order = np.argsort(names)
-    idf = np.log((1 + len(rows)) / (1 + np.array([n for _, n, _ in vocabulary], float)))[order] + 1
-    names = names[order]
-    bases = np.unique(np.array([b for _, _, b in vocabulary], np.int64).view(np.uint64))
+    names = np.sort(np.array([t for t, _ in vocabulary], np.int64).view(np.uint64))
+    bases = np.unique(np.array([b for _, b in vocabulary], np.int64).view(np.uint64))
+    df, n_docs = _document_counts(docs, text_col, names, bases)
+    idf = np.log((1 + n_docs) / (1 + df)) + 1
     voting = set(postings["doc"].to_pylist())
     ids = [i for i in rows if i in voting]  # in order of hash, so that ties fall evenly
     number = {i: k for k, i in enumerate(ids)}

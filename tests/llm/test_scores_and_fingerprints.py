@@ -81,3 +81,27 @@ def test_pipeline_over_sample_tables(spark, data_root):
     kept = {r.doc_id for r in found.select("doc_id").distinct().collect()}
     labels = spark.read.parquet(f"{folder}/labels.parquet").where("toxic = 0").count()
     assert labels and 100 < len(kept) < 200
+
+
+def test_only_near_copies_among_examples_are_merged(make_docs):
+    """Texts that share a passage and its smallest hash stay apart; copies with a word changed do not."""
+    shared = invented_text(1, 100)
+    texts = [shared + " " + invented_text(k, 100) for k in range(2, 12)]
+    texts += [texts[0], texts[0] + " more", "", None, "two words"]
+    sketches = dict(enumerate(toxicity._sketches(pa.array(texts))))
+    assert toxicity._without_near_copies(list(range(len(texts))), sketches) == [*range(10), 12, 14]
+
+
+def test_rarity_counts_over_all_documents(spark, make_docs):
+    rows = labelled(300)
+    more = [(k, "blorp " + invented_text(k, 20), "web") for k in range(5_000, 5_200)]
+    labels = spark.createDataFrame([(k, int(t)) for k, _, t in rows], "doc_id bigint, toxic int")
+    docs = [(k, text, "web") for k, text, _ in rows]
+    terms = toxicity._terms(pa.array(["blorp"]))["term"]  # the word and its first four letters
+    few, many = (toxicity.fit(make_docs(d), labels) for d in (docs, docs + more))
+    for index, among in ((few, docs), (many, docs + more)):
+        n = np.array([sum("blorp" in text for _, text, _ in among),
+                      sum("blorp" in text.split() for _, text, _ in among)])
+        place, known = toxicity._find(index.terms, terms)
+        assert known.all()
+        assert np.allclose(np.sort(index.idf[place]), np.log((1 + len(among)) / (1 + n)) + 1)
