@@ -1,17 +1,19 @@
 """Approximate statistics of the follow graph, for when exact ones cost too much.
 
-Each uses one of Spark's mergeable sketches (HyperLogLog++ for distinct
-counts, Greenwald-Khanna summaries for quantiles), so every task condenses
-its rows to a small fixed-size summary before anything is shuffled.
+Sizes and quantiles use Spark's mergeable sketches (HyperLogLog++ for distinct
+counts, Greenwald-Khanna summaries for quantiles), so every task condenses its
+rows to a small fixed-size summary before anything is shuffled.  Triangles are
+estimated from a sample of neighbour pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edgewise.functions.steps import Steps
 from edgewise.operators.graph import degrees
-from edgewise.operators.triangles import prefix_triangle_count, triangle_sides
+from edgewise.operators.triangles import oriented_links, prefix_triangle_count
 
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
@@ -55,30 +57,52 @@ def heavy_followed(edges: DataFrame, fraction: float = 0.01) -> DataFrame:
             .select("id", "n_follows"))
 
 
-def approx_triangle_count(edges: DataFrame, colors: int = 1, seed: int = 17) -> DataFrame:
-    """``n_triangles, total_weight`` by colour sampling (Pagh and
-    Tsourakakis, 2012).
+def approx_triangle_count(edges: DataFrame, samples: int = 4_000_000, seed: int = 17) -> DataFrame:
+    """``n_triangles, total_weight``, estimated from about ``samples`` pairs of neighbours.
 
-    Every vertex gets one of ``colors`` hash colours; only links whose ends
-    share a colour are kept, which cuts the edges by about ``colors`` and the
-    triangle work by about ``colors``^2.  The monochromatic triangles are
-    counted exactly (without listing them) and scaled by ``colors``^2.
-    ``colors=1`` keeps every link, so the count is exact.
+    Every triangle has one lowest corner in the order of
+    :func:`edgewise.operators.triangles.oriented_links`, and is a linked pair of
+    that corner's higher neighbours.  Each vertex numbers its pairs and looks at
+    evenly spaced ones from a random start on, at least one; those that turn out
+    to be linked stand for the pairs skipped.  The relative error shrinks with the
+    root of the number of linked pairs seen; that of the weight is larger where a
+    few triangles carry most of it.  A graph with no more than ``samples`` pairs is
+    counted exactly.
     """
-    if colors < 1:
-        raise ValueError("colors must be >= 1")
-    kept = edges
-    if colors > 1:
-        def colour(c):
-            return F.pmod(F.xxhash64(c, F.lit(seed)), F.lit(colors))
-        kept = edges.where(colour(F.col("src")) == colour(F.col("dst")))
-    scale = float(colors * colors)
-    sides = triangle_sides(kept)
-    weight = ((F.col("f1") + F.col("r1")) * (F.col("f2") + F.col("r2"))
-              * (F.col("f3") + F.col("r3")))
-    return sides.agg(
-        F.round(F.count(F.lit(1)) * scale).cast("long").alias("n_triangles"),
-        F.round(F.coalesce(F.sum(weight), F.lit(0)) * scale).cast("long").alias("total_weight"))
+    if samples < 1:
+        raise ValueError("samples must be >= 1")
+    sides = Steps(edges.sparkSession, "triangle-estimate").save(
+        oriented_links(edges).select("lo", "hi", (F.col("f") + F.col("r")).alias("m")))
+    fans = (sides.groupBy("lo").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+            .select("lo", F.expr("n * (n - 1) div 2").alias("pairs")))
+    total = fans.agg(F.sum(F.col("pairs").cast("double"))).first()[0] or 0.0
+    share = min(1.0, samples / max(total, 1.0))
+    start = F.pmod(F.xxhash64("lo", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
+    seen = fans.withColumn("seen", F.ceil(F.col("pairs") * share)).select(
+        "lo", (F.col("pairs") / F.col("seen")).alias("scale"), start.alias("start"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col("seen") - 1)).alias("k"))
+    # Pair number t = j * (j - 1) / 2 + i is that of neighbours i < j.
+    numbered = seen.select("lo", "scale", F.floor((F.col("k") + F.col("start")) * F.col("scale")).alias("t"))
+    near = numbered.withColumn("g", F.floor((1 + F.sqrt(1 + 8 * F.col("t"))) / 2))
+    exact = near.withColumn("j", F.expr(  # the root may be rounded to the next whole number
+        "CASE WHEN g * (g - 1) div 2 > t THEN g - 1 WHEN g * (g + 1) div 2 <= t THEN g + 1 ELSE g END"))
+    drawn = exact.select("lo", "scale", "j", F.expr("t - j * (j - 1) div 2").alias("i"))
+    shuffled = Window.partitionBy("lo").orderBy(F.xxhash64("hi", F.lit(seed)), "hi")
+    place = sides.withColumn("place", (F.row_number().over(shuffled) - 1).cast("long"))
+    wedges = (drawn.join(place.select("lo", F.col("place").alias("i"), F.col("hi").alias("x"),
+                                      F.col("m").alias("m1")), ["lo", "i"])
+              .join(place.select("lo", F.col("place").alias("j"), F.col("hi").alias("y"),
+                                 F.col("m").alias("m2")), ["lo", "j"])
+              .select("scale", "m1", "m2", F.least("x", "y").alias("u"), F.greatest("x", "y").alias("v")))
+    closing = sides.select(F.least("lo", "hi").alias("u"), F.greatest("lo", "hi").alias("v"),
+                           F.col("m").alias("m3"))
+
+    def estimate(value: Column) -> Column:
+        return F.coalesce(F.round(F.sum(value)), F.lit(0)).cast("long")
+
+    return wedges.join(closing, ["u", "v"]).agg(
+        estimate(F.col("scale")).alias("n_triangles"),
+        estimate(F.col("scale") * F.col("m1") * F.col("m2") * F.col("m3")).alias("total_weight"))
 
 
 def approx_prefix_triangle_count(edges: DataFrame, order_col: str = "event_id",

@@ -3,11 +3,13 @@
 import itertools
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from edgewise.operators import approx as ap
 from edgewise.operators import triangles as tri
+from edgewise.sources.follow_feed import follow_edges
 from tests.conftest import as_set
 
 
@@ -96,3 +98,13 @@ def test_kth_smallest_with_narrowing_and_ties(spark):
     ties = spark.createDataFrame([(7,)] * 500, "v bigint")
     assert kth_smallest(ties, "v", 250) == 7
     assert discrete_quantile(df, "v", 0.1) == ordered[299]
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_sampled_triangle_count_is_near_the_exact_one(spark, data_root, seed):
+    """About a quarter of the neighbour pairs; a few triangles carry much of the weight."""
+    edges = follow_edges(spark.read.parquet(f"{data_root}/sf0.1/follow_events.parquet"))
+    exact = tri.triangle_count(edges).first()
+    found = ap.approx_triangle_count(edges, samples=150_000, seed=seed).first()
+    assert found.n_triangles == pytest.approx(exact[0], rel=0.05)
+    assert found.total_weight == pytest.approx(exact[1], rel=0.25)
