@@ -42,6 +42,28 @@ STATEMENTS = {
     "you can redistribute it and or modify it under the terms of the gnu general public license as "
     "published by the free software foundation": "gpl",
     "licensed under the apache license version 2 0": "apache",
+    "permission to use copy modify and or distribute this software for any purpose with or without "
+    "fee is hereby granted": "isc",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "eclipse public license": "epl",
+    "boost software license": "bsl",
+    "gnu free documentation license": "gfdl",
+    "creative commons attribution": "cc-by",
+    "creative commons attribution noncommercial": "cc-by-nc",
+    "creative commons attribution sharealike": "cc-by-sa",
+    "creative commons attribution noderivatives": "cc-by-nd",
+    "creative commons zero": "cc0",
+    "cc0 1 0 universal": "cc0",
+    "license identifier apache 2 0": "apache",
+    "license identifier mit": "mit",
+    "license identifier isc": "isc",
+    "license identifier gpl 2 0": "gpl",
+    "license identifier gpl 3 0": "gpl",
+    "license identifier bsd 2 clause": "bsd",
+    "license identifier bsd 3 clause": "bsd",
+    "license identifier mpl 2 0": "mpl",
+    "license identifier epl 2 0": "epl",
+    "license identifier cc0 1 0": "cc0",
 }
 #: Diagonals this close belong to one span.
 SLACK = 3

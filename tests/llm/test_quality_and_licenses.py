@@ -76,3 +76,22 @@ def test_license_phrases_and_statements(make_docs, odd_texts):
         n_words = len(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower()))
         assert tuple(found[k])[1:8] == (n_words, 0, None, None, "", "", 0.0)
     assert licenses.scan_licenses(make_docs([])).count() == 0
+
+
+def test_license_statements_and_identifier_lines(make_docs):
+    labelled = {
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+        "without fee is hereby granted, provided that": "isc",
+        "This is free and unencumbered software released into the public domain.": "unlicense",
+        "Creative Commons Attribution 4.0 International": "cc-by",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by,cc-by-sa",
+        "CC0 1.0 Universal": "cc0",
+        "# SPDX-License-Identifier: Apache-2.0": "apache",
+        "SPDX-License-Identifier: GPL-3.0-or-later": "gpl",
+        "// SPDX-License-Identifier: MIT": "mit",
+        "The Eclipse Public License - v 2.0": "epl",
+        "An identifier of the license, a public domain and creative attribution": "",
+    }
+    found = {r.doc_id: r for r in licenses.scan_licenses(make_docs(list(labelled))).collect()}
+    assert [found[k].labels for k in range(len(labelled))] == list(labelled.values())
+    assert all(r.n_base == 0 and r.base_labels == "" for r in found.values())
