@@ -343,7 +343,7 @@ def pagerank_step_from_seeds(spark, data_dir):
 
 def pagerank_no_sources(spark, data_dir):
     """PageRank where a vertex that receives nothing drops out."""
-    return pr.pagerank(follow_graph(spark, data_dir), keep_sources=False)
+    return pr.pagerank(follow_graph(spark, data_dir), keep_sources=False, extrapolate=True)
 
 
 def pagerank_top_k(spark, data_dir):
