@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from edgewise.functions.steps import Steps
 from edgewise.operators.communities import communities, modularity
 from edgewise.operators.cores import core_numbers
 from edgewise.operators.distances import pairs_within
@@ -51,6 +52,30 @@ def test_pairs_within_each_number_of_steps(spark, rows):
         assert r.n_pairs == pytest.approx(exact[min(r.hops, len(exact)) - 1], rel=0.05)
 
 
+def test_pairs_are_estimated_from_sampled_ends(spark):
+    """A hub that many have an edge to puts a few ends within two steps of very many."""
+    rows = random_graph(5, 1500, 4000) + [(k, 7) for k in range(0, 1500, 5)] + [(7, 8), (7, 9)]
+    found = pairs_within(spark.createDataFrame(rows, "src bigint, dst bigint"), sampled=1200).collect()
+    exact = exact_pairs(rows)
+    assert found[0].n_pairs == exact[0]
+    for r in found:
+        assert r.n_pairs == pytest.approx(exact[min(r.hops, len(exact)) - 1], rel=0.05)
+
+
+def test_bits_of_reached_vertices_are_never_broadcast(spark, monkeypatch):
+    """They are mostly zeros, so their size on disk says little about their size in memory."""
+    plans = []
+    save = Steps.save
+
+    def noted(steps, df):
+        if "bits" in df.columns:
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return save(steps, df)
+    monkeypatch.setattr(Steps, "save", noted)
+    pairs_within(spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint"))
+    assert plans and not any("Broadcast" in plan for plan in plans)
+
+
 def peeled(rows):
     near = neighbours(rows)
     core, k = {}, 0
