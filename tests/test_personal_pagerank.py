@@ -5,6 +5,8 @@ import random
 import numpy as np
 import pytest
 
+from edgewise.functions.steps import Steps
+from edgewise.operators import personal_pagerank as operator
 from edgewise.operators.personal_pagerank import personal_pagerank
 from edgewise.plans import warehouse
 from tests.conftest import parse_graph
@@ -52,6 +54,23 @@ def test_many_starts_of_a_random_graph(spark):
     check(found, rows, range(0, 150, 7), 0.01)
 
 
+def test_rounds_write_no_tables(spark, graph, monkeypatch):
+    """However many rounds it takes, only the edges and the results are saved."""
+    saved, save = [], Steps.save
+    monkeypatch.setattr(Steps, "save", lambda steps, df: saved.append(df) or save(steps, df))
+    found = personal_pagerank(graph("1=2 2=3"), spark.range(4))
+    check(found.collect(), parse_graph("1=2 2=3"), range(4), 0.0019)
+    assert len(saved) == 3
+
+
+def test_amounts_set_aside_stay_within_the_tolerance(spark, monkeypatch):
+    monkeypatch.setattr(operator, "MANY_LEFT", 0.5)
+    rng = random.Random(8)
+    rows = [(rng.randrange(120), int(120 * rng.random() ** 2)) for _ in range(1200)]
+    found = personal_pagerank(spark.createDataFrame(rows, "src bigint, dst bigint"), spark.range(120))
+    check(found.collect(), rows, range(120), 0.0019)
+
+
 def test_without_edges_or_starts(spark, graph):
     assert personal_pagerank(graph("empty"), spark.range(3)).isEmpty()
     assert personal_pagerank(graph("ring"), spark.range(0)).isEmpty()
