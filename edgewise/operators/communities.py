@@ -25,29 +25,37 @@ MOVING_SHARE = 0.01
 def _move(near: DataFrame, nodes: DataFrame, total: int, turn: int) -> DataFrame:
     """One round of moves over ``nodes(id, community, k)``; adds ``moved``.
 
-    ``near(id, other, w)`` holds every link from both ends and ``k`` the edge
-    rows at a vertex.  Moving vertex v to community c gains, but for a constant
+    ``near(id, other, w, k)`` holds every link from both ends and ``k`` the edge
+    rows at a vertex ``id``.  Moving vertex v to community c gains, but for a constant
     factor, ``w(v, c) - k(v) * k(c) / total``, with v itself not counted in c.
+
+    Each vertex brings the size of its community along, so that the links, which are
+    many more, need not be joined with the communities.  Only links of vertices that
+    may move in this round are looked at.
     """
-    to = nodes.select(F.col("id").alias("other"), F.col("community").alias("c"))
-    own = nodes.select("id", F.col("community").alias("c"), F.lit(0).cast("bigint").alias("w"))
-    sums = near.join(to, "other").select("id", "c", "w").union(own).groupBy("id", "c").agg(
-        F.sum("w").alias("w"))
-    sizes = nodes.groupBy(F.col("community").alias("c")).agg(F.sum("k").alias("kc"),
-                                                             F.count(F.lit(1)).alias("members"))
-    stays = F.col("c") == F.col("community")
+    awake = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
+    sizes = nodes.groupBy("community").agg(F.sum("k").alias("kc"), F.count(F.lit(1)).alias("members"))
+    sized = nodes.join(sizes, "community").select(
+        "id", F.col("community").alias("c"), "kc", F.when(F.col("members") == 1, F.col("id")).alias("alone"), "k")
+    own = sized.where(awake).select("*", F.lit(0).cast("bigint").alias("w"), F.lit(True).alias("stays"))
+    options = (near.where(awake).join(sized.drop("k").withColumnRenamed("id", "other"), "other")
+               .select("id", "c", "kc", "alone", "k", "w", F.lit(False).alias("stays")).union(own)
+               .groupBy("id", "c").agg(F.sum("w").alias("w"), *(F.max(name).alias(name)
+                                                                for name in ("kc", "alone", "k", "stays"))))
+    stays = F.col("stays")
     gain = F.col("w") - F.col("k") * (F.col("kc") - F.when(stays, F.col("k")).otherwise(0)) / total
     choice = F.struct(gain.alias("gain"), (-F.col("c")).alias("order"))
     # Two vertices on their own would swap places: only the one with the larger id may join.
-    swap = (F.col("members") == 1) & (F.col("c") > F.col("community"))
-    options = sums.join(nodes, "id").join(sizes, "c").groupBy("id", "community", "k").agg(
-        F.max(F.when(stays, gain)).alias("stay"), F.max(F.when(stays, F.col("members"))).alias("members"),
+    swap = F.coalesce(F.col("alone") > F.col("id"), F.lit(False))
+    chosen = options.groupBy("id").agg(
+        F.max(F.when(stays, F.col("c"))).alias("community"), F.max("k").alias("k"),
+        F.max(F.when(stays, gain)).alias("stay"), F.max(F.when(stays, F.col("alone"))).alias("alone"),
         F.max(F.when(~stays, choice)).alias("any"), F.max(F.when(~stays & ~swap, choice)).alias("joined"))
-    best = F.when(F.col("members") == 1, F.col("joined")).otherwise(F.col("any"))
-    awake = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(2)) == 0
-    moved = F.coalesce(awake & (best["gain"] > F.col("stay") + 1e-9), F.lit(False))
-    return options.select("id", F.when(moved, -best["order"]).otherwise(F.col("community"))
-                          .alias("community"), "k", moved.alias("moved"))
+    best = F.when(F.col("alone").isNotNull(), F.col("joined")).otherwise(F.col("any"))
+    moved = F.coalesce(best["gain"] > F.col("stay") + 1e-9, F.lit(False))
+    return chosen.select("id", F.when(moved, -best["order"]).otherwise(F.col("community")).alias("community"),
+                         "k", moved.alias("moved")).union(
+        nodes.where(~awake).select("id", "community", "k", F.lit(False)))
 
 
 def _settle(near: DataFrame, nodes: DataFrame, n_nodes: int, total: int, turn: int,
@@ -65,13 +73,14 @@ def _settle(near: DataFrame, nodes: DataFrame, n_nodes: int, total: int, turn: i
 def _contract(near: DataFrame, nodes: DataFrame, steps: Steps) -> tuple[DataFrame, DataFrame, int]:
     """Links and nodes of the graph whose vertices are the communities, and how many there are."""
     to = nodes.select("id", "community")
-    near = steps.save(near.join(to, "id").join(to.toDF("other", "to"), "other")
-                      .where(F.col("community") != F.col("to"))
-                      .groupBy(F.col("community").alias("id"), F.col("to").alias("other"))
-                      .agg(F.sum("w").alias("w")))
+    between = (near.join(to, "id").join(to.toDF("other", "to"), "other")
+               .where(F.col("community") != F.col("to"))
+               .groupBy(F.col("community").alias("id"), F.col("to").alias("other"))
+               .agg(F.sum("w").alias("w")))
     nodes, seen = steps.save_and_measure(
         nodes.groupBy(F.col("community").alias("id")).agg(F.sum("k").alias("k"))
         .select("id", F.col("id").alias("community"), "k"), n=F.count(F.lit(1)))
+    near = steps.save(between.join(nodes.select("id", "k"), "id"))
     return near, nodes, seen["n"]
 
 
@@ -84,10 +93,11 @@ def communities(edges: DataFrame, passes: int = 4) -> DataFrame:
     """
     steps = Steps(edges.sparkSession, "communities")
     pairs = steps.save(links(edges).select("u", "v", F.col("m").alias("w")))
-    all_near = steps.save(pairs.union(pairs.select("v", "u", "w")).toDF("id", "other", "w"))
+    both = pairs.union(pairs.select("v", "u", "w")).toDF("id", "other", "w")
     found, seen = steps.save_and_measure(
-        all_near.groupBy("id").agg(F.sum("w").alias("k")).select("id", F.col("id").alias("community"), "k"),
+        both.groupBy("id").agg(F.sum("w").alias("k")).select("id", F.col("id").alias("community"), "k"),
         n=F.count(F.lit(1)), total=F.sum("k"))
+    all_near = steps.save(both.join(found.select("id", "k"), "id"))
     n_vertices, total, turn = seen["n"], seen["total"], 0
     for _ in range(passes if n_vertices else 0):
         found, turn = _settle(all_near, found, n_vertices, total, turn, steps)

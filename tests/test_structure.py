@@ -3,9 +3,10 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from edgewise.functions.steps import Steps
-from edgewise.operators.communities import communities, modularity
+from edgewise.operators.communities import _move, communities, modularity
 from edgewise.operators.cores import core_numbers
 from edgewise.operators.distances import pairs_within
 from tests.conftest import GRAPHS, parse_graph
@@ -129,6 +130,20 @@ def test_communities_find_planted_groups(spark):
     assert modularity(edges, found) == (len(set(community.values())), pytest.approx(quality))
 
 
+def test_only_links_of_vertices_that_may_move_are_used(spark):
+    """A ring of vertices, in which reading a link of one that waits in this round fails."""
+    waits = F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)) != 0
+    ring = spark.range(40).select("id", F.explode(F.array((F.col("id") + 1) % 40, (F.col("id") + 39) % 40)).alias("other"))
+    near = ring.select("id", "other", F.when(waits, F.raise_error(F.lit("not needed")).cast("bigint"))
+                       .otherwise(F.lit(1).cast("bigint")).alias("w"), F.lit(2).cast("bigint").alias("k"))
+    nodes = spark.range(40).select("id", F.col("id").alias("community"), F.lit(2).cast("bigint").alias("k"))
+    after = {r.id: r for r in _move(near, nodes, 80, 1).collect()}
+    assert sorted(after) == list(range(40)) and any(r.moved for r in after.values())
+    waiting = {r.id for r in nodes.where(waits).collect()}
+    for v, r in after.items():
+        assert r.community == v and not r.moved if v in waiting else r.community in (v, (v - 1) % 40, (v + 1) % 40)
+
+
 @pytest.mark.parametrize("name", ["empty", "loop2"])
 def test_communities_without_links(graph, name):
     found = communities(graph(name))
